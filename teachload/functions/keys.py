@@ -16,17 +16,16 @@ from pyspark.sql import functions as F
 
 from teachload.functions._col import as_col
 
-_SPACE = F.lit(" ")
 
 
 def trim_spaces(c) -> Column:
     """Remove leading and trailing U+0020 spaces only."""
-    return F.trim(as_col(c), _SPACE)
+    return F.trim(as_col(c), F.lit(" "))
 
 
 def rnorm(c) -> Column:
     """Upper-case after removing trailing spaces."""
-    return F.upper(F.rtrim(as_col(c), _SPACE))
+    return F.upper(F.rtrim(as_col(c), F.lit(" ")))
 
 
 def tnorm(c) -> Column:

@@ -209,3 +209,29 @@ __all__ = [
     "usable_interval",
     "valid_intervals",
 ]
+
+
+def dimension_duplicates(df: DataFrame, key: Column, table_name: str) -> DataFrame:
+    """Keys listed more than once, with how many distinct whole rows (null equal to null) they hold."""
+    whole = F.struct(*[F.col(f"`{c}`") for c in df.columns])
+    return (
+        df.groupBy(key.alias("key_value"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(whole).alias("distinct_rows"))
+        .where(F.col("rows") > 1)
+        .select(F.lit(table_name).alias("table_name"), "key_value", "rows", "distinct_rows",
+                (F.col("distinct_rows") > 1).alias("conflicting"))
+    )
+
+
+def key_stats(df: DataFrame, table_name: str, key_col: str | None = None) -> DataFrame:
+    """Rows, distinct raw keys (nulls not counted) and null keys of a table's first column."""
+    k = F.col(f"`{key_col or df.columns[0]}`")
+    return df.agg(
+        F.lit(table_name).alias("table_name"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct(k).alias("distinct_keys"),
+        F.count_if(k.isNull()).cast("bigint").alias("null_keys"),
+    )
+
+
+__all__ += ["dimension_duplicates", "key_stats"]

@@ -30,7 +30,7 @@ def _day(c: Column) -> Column:
     return F.unix_date(c.cast("date"))
 
 
-def overlap_pairs(
+def interval_bin_sides(
     df: DataFrame,
     key: Column,
     id_col: str,
@@ -38,14 +38,8 @@ def overlap_pairs(
     end_col: str,
     carry: tuple[str, ...] = (),
     bin_days: int = DEFAULT_BIN_DAYS,
-) -> DataFrame:
-    """Overlapping pairs of rows sharing ``key``.
-
-    ``df`` must hold only usable rows (non-null key, id and dates, start < end). Returns
-    ``key`` plus, for each side ``a`` and ``b``, the id, start, end and the ``carry`` columns,
-    named ``a_<col>`` and ``b_<col>``. Ranges are compared at day granularity on dates and
-    exactly on timestamps.
-    """
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """The two sides of the binned join: X (one row per touched bin) and Y (start bin only)."""
     if bin_days < 1:
         raise ValueError("bin_days must be at least 1")
     cols = list(dict.fromkeys([id_col, start_col, end_col, *carry]))
@@ -56,23 +50,51 @@ def overlap_pairs(
     # for timestamps the end day itself may be touched, so include it.
     last_day = _day(F.col(end_col)) - (1 if dict(df.dtypes)[end_col] == "date" else 0)
     end_bin = F.floor(last_day / b)
-
     x = base.select(
-        "_k",
-        F.explode(F.sequence(start_bin, F.greatest(start_bin, end_bin))).alias("_bin"),
+        F.col("_k").alias("x__k"),
+        F.explode(F.sequence(start_bin, F.greatest(start_bin, end_bin))).alias("x__bin"),
         *[F.col(c).alias(f"x_{c}") for c in cols],
     )
-    y = base.select("_k", start_bin.alias("_bin"), *[F.col(c).alias(f"y_{c}") for c in cols])
+    y = base.select(
+        F.col("_k").alias("y__k"), start_bin.alias("y__bin"), *[F.col(c).alias(f"y_{c}") for c in cols])
+    return x, y, cols
+
 
+def join_bin_sides(
+    x: DataFrame, y: DataFrame, cols: list[str], id_col: str, start_col: str, end_col: str
+) -> DataFrame:
+    """Join the sides on (key, bin); each overlapping pair meets once, oriented a.id < b.id."""
     xs, ys = F.col(f"x_{start_col}"), F.col(f"y_{start_col}")
     xid, yid = F.col(f"x_{id_col}"), F.col(f"y_{id_col}")
     later = (ys > xs) | ((ys == xs) & (xid < yid))
-    pairs = x.join(y, ["_k", "_bin"], "inner").where(
-        later & (xid != yid) & (ys < F.col(f"x_{end_col}"))
+    cond = (
+        (F.col("x__k") == F.col("y__k")) & (F.col("x__bin") == F.col("y__bin"))
+        & later & (xid != yid) & (ys < F.col(f"x_{end_col}"))
     )
+    pairs = x.join(y, cond, "inner")
     x_first = xid < yid
-    out = [F.col("_k")]
+    out = [F.col("x__k").alias("_k")]
     for c in cols:
         out.append(F.when(x_first, F.col(f"x_{c}")).otherwise(F.col(f"y_{c}")).alias(f"a_{c}"))
         out.append(F.when(x_first, F.col(f"y_{c}")).otherwise(F.col(f"x_{c}")).alias(f"b_{c}"))
     return pairs.select(*out)
+
+
+def overlap_pairs(
+    df: DataFrame,
+    key: Column,
+    id_col: str,
+    start_col: str,
+    end_col: str,
+    carry: tuple[str, ...] = (),
+    bin_days: int = DEFAULT_BIN_DAYS,
+) -> DataFrame:
+    """Overlapping pairs of rows sharing ``key``.
+
+    ``df`` must hold only usable rows (non-null key, id and dates, start < end). Returns
+    ``_k`` (the key) plus, for each side ``a`` and ``b``, the id, start, end and the ``carry``
+    columns, named ``a_<col>`` and ``b_<col>``. Ranges are compared at day granularity on dates
+    and exactly on timestamps.
+    """
+    x, y, cols = interval_bin_sides(df, key, id_col, start_col, end_col, carry, bin_days)
+    return join_bin_sides(x, y, cols, id_col, start_col, end_col)

@@ -283,3 +283,29 @@ __all__ = [
     "unassigned",
     "is_blank",
 ]
+
+
+def overload_drilldown(sections: DataFrame, faculty: DataFrame, dedupe_dimensions: bool = False) -> DataFrame:
+    """The assignment rows behind each overload finding, once per matching faculty row.
+
+    Per flagged (person, limit) group the ``hours`` column sums to the finding's total.
+    """
+    flagged = (
+        load_over_capacity(sections, faculty, (), dedupe_dimensions)
+        .where(F.col("total") > F.col("_max"))
+        .select("_k", "_raw", "_max")
+    )
+    limits = _limit_rows(faculty, rnorm, dedupe_dimensions)
+    groups = flagged.join(limits, ["_k", "_max"])
+    rows = sections.select(
+        rnorm("FacultyID").alias("_k"), "SectionID", "FacultyID", "Term", "ScheduledHoursPerWeek",
+        parse_hours("ScheduledHoursPerWeek").alias("hours"),
+    ).join(groups, "_k")
+    rows = repeat_rows(rows, F.col("_n"))
+    return rows.select(
+        F.col("_raw").alias("RowKey"), F.col("_max").alias("MaxLoadHoursPerWeek"),
+        "SectionID", "FacultyID", "Term", "ScheduledHoursPerWeek", "hours",
+    )
+
+
+__all__ += ["overload_drilldown"]
