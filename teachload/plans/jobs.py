@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from teachload.functions import rnorm, tnorm
 from teachload.operators import checks, rules
@@ -278,7 +279,7 @@ def export_department_exceptions(spark: SparkSession, tables_dir: str) -> DataFr
     log, s, f = _t(spark, tables_dir, "issue_log", "assignments", "faculty")
     rows = log_reports.issue_departments(log, s, f)
     path = export_csv(rows, new_work_dir(spark, "department-exceptions") + "/csv", partition_by=["Department"])
-    schema = ISSUE_LOG.add("Department", "string")
+    schema = T.StructType([*ISSUE_LOG.fields, T.StructField("Department", T.StringType())])
     return read_csv_export(spark, path, schema).select("Department", *LOG_COLUMNS)
 
 
