@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BIN_DAYS = 30
+DEFAULT_BIN_DAYS = 91
 
 
 def _day(c: Column) -> Column:
@@ -71,7 +71,8 @@ def join_bin_sides(
         (F.col("x__k") == F.col("y__k")) & (F.col("x__bin") == F.col("y__bin"))
         & later & (xid != yid) & (ys < F.col(f"x_{end_col}"))
     )
-    pairs = x.join(y, cond, "inner")
+    # Both sides are fact-sized; never let a compressed-file estimate broadcast one of them.
+    pairs = x.hint("merge").join(y, cond, "inner")
     x_first = xid < yid
     out = [F.col("x__k").alias("_k")]
     for c in cols:
