@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from teachload.functions import is_blank, rnorm, tnorm
 from teachload.functions._col import as_col
+from teachload.operators.joins import left_join_on_key
 
 
 def blank_keys(df: DataFrame, col: str, include_null: bool = True) -> DataFrame:
@@ -58,13 +59,13 @@ def classify_references(
     reduced to distinct keys before the left join.
     """
     keys = parent_keys(parent, parent_key or child_key).withColumn("_known", F.lit(True))
-    j = child.join(keys, tnorm(child_key) == F.col("_pk"), "left")
+    j = left_join_on_key(child, keys, tnorm(child_key), "_pk")
     label = (
         F.when(F.col(child_key).isNull() | is_blank(child_key), "Missing")
         .when(F.col("_known"), "Known")
         .otherwise("Invalid")
     )
-    return j.select(*[child[c] for c in child.columns], label.alias("reference"))
+    return j.select(*[F.col(c) for c in child.columns], label.alias("reference"))
 
 
 def orphan_keys(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str | None = None,

@@ -23,6 +23,7 @@ from teachload.operators.checks import usable_interval
 from teachload.operators.dedupe import one_per_key
 from teachload.operators.intervals import DEFAULT_BIN_DAYS, overlap_pairs
 from teachload.operators.issues import combine_issues, project_issue, repeat_rows
+from teachload.operators.joins import left_join_on_key
 
 HIGH, MEDIUM = "High", "Medium"
 
@@ -99,7 +100,7 @@ def unassigned(sections: DataFrame, faculty: DataFrame, row_key: str = "FacultyI
         .agg(F.count(F.lit(1)).alias("_m"))
     )
     s = sections.select("SectionID", "FacultyID", tnorm("FacultyID").alias("_k"))
-    j = s.join(fkeys, F.col("_k") == F.col("_pk"), "left")
+    j = left_join_on_key(s, fkeys, F.col("_k"), "_pk")
     missing = F.col("FacultyID").isNull() | (F.col("_k") == "")
     times = (
         F.when(F.col("FacultyID").isNull(), F.lit(1))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from teachload.functions import is_blank, nullif_blank, parse_hours, tnorm
 from teachload.operators.checks import normalized_differs
 from teachload.operators.dedupe import one_per_key
+from teachload.operators.joins import left_join_on_key
 
 CURATED_COLUMNS = [
     "SectionID", "FacultyID", "CourseCode", "Term", "MeetingPattern", "Hours", "StartDate", "EndDate",
@@ -49,11 +50,8 @@ def flag_sections(
         "_fk", F.col("Department").alias("_fdept"), "MaxLoadHoursPerWeek")
     c = unique_courses(courses).select(
         "_ck", F.col("Department").alias("_cdept"), "DeliveryMode")
-    j = (
-        s.join(f, tnorm(s["FacultyID"]) == F.col("_fk"), "left")
-        .join(c, tnorm(s["CourseCode"]) == F.col("_ck"), "left")
-        .withColumn("Hours", parse_hours("ScheduledHoursPerWeek"))
-    )
+    j = left_join_on_key(s, f, tnorm("FacultyID"), "_fk")
+    j = left_join_on_key(j, c, tnorm("CourseCode"), "_ck").withColumn("Hours", parse_hours("ScheduledHoursPerWeek"))
     h = F.col("Hours")
     checks = [
         F.col("FacultyID").isNull() | is_blank("FacultyID") | F.col("_fk").isNull(),

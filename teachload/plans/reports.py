@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 from teachload.functions import is_blank, nullif_blank, rnorm, tnorm, trim_whitespace
 from teachload.operators.checks import classify_references
 from teachload.operators.intervals import DEFAULT_BIN_DAYS, overlap_pairs
+from teachload.operators.joins import left_join_on_key
 from teachload.operators.checks import usable_interval
 from teachload.plans.curate import unique_courses, unique_faculty
 
@@ -235,7 +236,7 @@ def unassigned_by_department_term(sections: DataFrame, faculty: DataFrame, cours
     """Missing and invalid person references counted by the course's department and the term."""
     refs = classify_references(sections, faculty, "FacultyID").where(F.col("reference") != "Known")
     course_depts = courses.select(tnorm("CourseCode").alias("_ck"), nullif_blank("Department").alias("CourseDept")).distinct()
-    j = refs.join(course_depts, tnorm(refs["CourseCode"]) == F.col("_ck"), "left")
+    j = left_join_on_key(refs, course_depts, tnorm("CourseCode"), "_ck")
     g = j.groupBy("CourseDept", "Term").agg(
         F.count_if(F.col("reference") == "Missing").cast("bigint").alias("missing"),
         F.count_if(F.col("reference") == "Invalid").cast("bigint").alias("invalid"))
