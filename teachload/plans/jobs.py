@@ -291,6 +291,11 @@ def curate_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(cur_path)
 
 
+def rejected_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The deduplicated sections curation rejects, raw columns plus every reason that applies."""
+    return _curated(spark, tables_dir)[1]
+
+
 def rejected_reasons_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, rejected = _curated(spark, tables_dir)
     return reports.rejected_reasons_summary(rejected)
