@@ -22,7 +22,8 @@ from teachload.session import new_work_dir
 from teachload.sources.export import export_csv, read_csv_export
 from teachload.sources.issue_log import IssueLog, open_exceptions as open_rows
 from teachload.sources.schemas import ISSUE_LOG, LOG_COLUMNS, SCHEMAS
-from teachload.sources.tables import scan_table, table_path
+from teachload.sources.storage import path_exists
+from teachload.sources.tables import read_source, scan_table, table_path
 from teachload.streaming.overlaps import start_overlap_detection
 from teachload.streaming.row_checks import start_row_checks
 
@@ -40,8 +41,12 @@ def _curated(spark, tables_dir):
 
 
 def _seeded_log(spark: SparkSession, tables_dir: str) -> IssueLog:
-    """A working issue log whose first segment is the stored ``issue_log`` table (not copied)."""
-    return IssueLog.create(spark, new_work_dir(spark, "issue-log"), seed=table_path(tables_dir, "issue_log"))
+    """A working issue log whose first segment is the stored ``issue_log`` table (not copied).
+
+    Without a stored log the working log starts empty.
+    """
+    seed = table_path(tables_dir, "issue_log")
+    return IssueLog.create(spark, new_work_dir(spark, "issue-log"), seed=seed if path_exists(spark, seed) else None)
 
 
 # -- inspection -----------------------------------------------------------------------------
@@ -109,12 +114,16 @@ def preview_rows(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame
 
 
 def intake_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store each source unchanged under a work folder and report rows and key counts of what was stored."""
+    """Store each source unchanged under a work folder and report rows and key counts of what was stored.
+
+    A source is ``<name>.parquet`` or, failing that, ``<name>.csv`` (header row), read with its
+    declared schema either way.
+    """
     out = new_work_dir(spark, "intake")
     stats = None
     for name in SOURCE_TABLES:
         path = f"{out}/{name}"
-        scan_table(spark, tables_dir, name).write.parquet(path)
+        read_source(spark, tables_dir, name).write.parquet(path)
         st = checks.key_stats(spark.read.schema(SCHEMAS[name]).parquet(path), name)
         stats = st if stats is None else stats.unionByName(st)
     return stats

@@ -1,3 +1,3 @@
--- The open exceptions as they read back from the CSV export (an empty RowKey reads back as null).
-SELECT IssueID, RuleName, Severity, TableName, nullif(RowKey, '') AS RowKey, Details, DetectedOn, Status
+-- The open exceptions as they read back from the CSV export.
+SELECT IssueID, RuleName, Severity, TableName, RowKey, Details, DetectedOn, Status
 FROM issue_log WHERE Status = 'Open'

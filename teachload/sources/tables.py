@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from teachload.sources.schemas import SCHEMAS
 
+# Text no source field holds: with it as the null marker, only unquoted empty fields read as null.
+NULL_MARKER = "\ue000"
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -31,10 +34,13 @@ def load_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Intake of a comma-separated source with a header row, read with a declared schema.
 
     Leading and trailing white space is kept, quotes are escaped by doubling, and values may
-    span lines. Schema inference is never used.
+    span lines. An unquoted empty field is null, while a quoted empty field (``""``) stays an
+    empty string. Schema inference is never used.
     """
     return (
         spark.read.schema(schema)
+        .option("nullValue", NULL_MARKER)
+        .option("emptyValue", "")
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
@@ -44,3 +50,13 @@ def load_csv(spark: SparkSession, path: str, schema) -> DataFrame:
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
+
+
+def read_source(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A raw source as Parquet (``<name>.parquet``) or, if there is none, CSV (``<name>.csv``)."""
+    from teachload.sources.storage import path_exists
+
+    parquet = table_path(tables_dir, name)
+    if path_exists(spark, parquet):
+        return scan_table(spark, tables_dir, name)
+    return load_csv(spark, f"{tables_dir.rstrip('/')}/{name}.csv", SCHEMAS[name])

@@ -16,6 +16,7 @@ def test_awkward_values_survive_the_round_trip(spark):
     rows = [
         (1, "Overload", "High", "campus_sections_assignments", "  F1  ", 'Assigned "8.35" > Maxload 8', t, "Open"),
         (2, "Unassigned", "High", "campus_sections_assignments", None, "Missing Faculty ID", t, "Open"),
+        (5, "Unassigned", "High", "campus_sections_assignments", "", "Missing Faculty ID", t, "Open"),
         (3, "Unassigned", "High", "campus_sections_assignments", "a,b", "Invalid FacultyID: a,b\nsecond line", t, "Open"),
         (4, "DepartmentMismatch", "Medium", "campus_sections_assignments", "S\t1", "FacultyDept=ÉCONOMIE; x", t, "Open"),
     ]
