@@ -20,3 +20,9 @@ def concat_text(*parts) -> Column:
 def format_day(c) -> Column:
     """A date (or the date part of a timestamp) as ``yyyy-MM-dd``."""
     return F.date_format(as_col(c), "yyyy-MM-dd")
+
+
+def format_point(c, data_type: str) -> Column:
+    """A range end as text: ``yyyy-MM-dd`` for a date, ``yyyy-MM-dd HH:mm`` for a timestamp."""
+    pattern = "yyyy-MM-dd" if data_type == "date" else "yyyy-MM-dd HH:mm"
+    return F.date_format(as_col(c), pattern)

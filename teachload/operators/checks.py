@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from teachload.functions import is_blank, rnorm, tnorm
-from teachload.functions._col import as_col
 from teachload.operators.joins import left_join_on_key
 
 
@@ -193,7 +192,6 @@ def join_on_key(left: DataFrame, right: DataFrame, key: str, right_key: str | No
 
 
 __all__ = [
-    "as_col",
     "blank_keys",
     "candidate_pair_counts",
     "classify_references",
@@ -212,6 +210,18 @@ __all__ = [
 ]
 
 
+def enrich_sections(sections: DataFrame, faculty: DataFrame, courses: DataFrame) -> DataFrame:
+    """Each section with every person and course row matching by ``tnorm``, with both raw departments.
+
+    Unmatched sections are absent and repeated dimension rows multiply, as an inner join does.
+    """
+    fd = faculty.select(tnorm("FacultyID").alias("_fk"), F.col("Department").alias("FacultyDept"))
+    cd = courses.select(tnorm("CourseCode").alias("_ck"), F.col("Department").alias("CourseDept"))
+    j = sections.join(fd, tnorm(sections["FacultyID"]) == F.col("_fk")).join(
+        cd, tnorm(sections["CourseCode"]) == F.col("_ck"))
+    return j.select("SectionID", "FacultyID", "CourseCode", "FacultyDept", "CourseDept")
+
+
 def dimension_duplicates(df: DataFrame, key: Column, table_name: str) -> DataFrame:
     """Keys listed more than once, with how many distinct whole rows (null equal to null) they hold."""
     whole = F.struct(*[F.col(f"`{c}`") for c in df.columns])
@@ -235,4 +245,4 @@ def key_stats(df: DataFrame, table_name: str, key_col: str | None = None) -> Dat
     )
 
 
-__all__ += ["dimension_duplicates", "key_stats"]
+__all__ += ["dimension_duplicates", "enrich_sections", "key_stats"]

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from teachload.functions import concat_text, format_day, is_blank, parse_hours, rnorm, tnorm
+from teachload.functions import concat_text, format_point, parse_hours, rnorm, tnorm
 from teachload.operators.checks import usable_interval
 from teachload.operators.dedupe import one_per_key
 from teachload.operators.intervals import DEFAULT_BIN_DAYS, overlap_pairs
@@ -186,10 +186,10 @@ def duplicate_sections(sections: DataFrame) -> DataFrame:
                          concat_text("SectionID appears ", F.col("_n"), " times"))
 
 
-def _range_text(prefix: str) -> Column:
+def _range_text(prefix: str, start_type: str = "date", end_type: str = "date") -> Column:
     return concat_text(
-        F.col(f"{prefix}_SectionID"), " [", format_day(F.col(f"{prefix}_StartDate")), " - ",
-        format_day(F.col(f"{prefix}_EndDate")), "]",
+        F.col(f"{prefix}_SectionID"), " [", format_point(F.col(f"{prefix}_StartDate"), start_type), " - ",
+        format_point(F.col(f"{prefix}_EndDate"), end_type), "]",
     )
 
 
@@ -203,10 +203,16 @@ def section_overlaps(sections: DataFrame, key: Column | None = None, bin_days: i
 
 
 def time_overlaps(sections: DataFrame, bin_days: int = DEFAULT_BIN_DAYS) -> DataFrame:
-    """Each pair of one person's sections whose date ranges overlap (strictly)."""
+    """Each pair of one person's sections whose date ranges overlap (strictly).
+
+    Range ends print as ``yyyy-MM-dd`` for date columns and ``yyyy-MM-dd HH:mm`` for timestamps.
+    """
     p = section_overlaps(sections, bin_days=bin_days)
+    types = dict(sections.dtypes)
+    st, et = types["StartDate"], types["EndDate"]
     row_key = concat_text(F.col("a_SectionID"), "|", F.col("b_SectionID"))
-    details = concat_text("FacultyID=", F.col("a_FacultyID"), "; A=", _range_text("a"), "; B=", _range_text("b"))
+    details = concat_text("FacultyID=", F.col("a_FacultyID"), "; A=", _range_text("a", st, et),
+                          "; B=", _range_text("b", st, et))
     return project_issue(p, "TimeOverlap", HIGH, row_key, details)
 
 
@@ -282,7 +288,6 @@ __all__ = [
     "section_overlaps",
     "time_overlaps",
     "unassigned",
-    "is_blank",
 ]
 
 

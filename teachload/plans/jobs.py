@@ -98,10 +98,7 @@ def candidate_section_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enrich_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
     s, f, c = _t(spark, tables_dir, "assignments", "faculty", "courses")
-    fd = f.select(tnorm("FacultyID").alias("_fk"), F.col("Department").alias("FacultyDept"))
-    cd = c.select(tnorm("CourseCode").alias("_ck"), F.col("Department").alias("CourseDept"))
-    j = s.join(fd, tnorm(s["FacultyID"]) == F.col("_fk")).join(cd, tnorm(s["CourseCode"]) == F.col("_ck"))
-    return j.select("SectionID", "FacultyID", "CourseCode", "FacultyDept", "CourseDept")
+    return checks.enrich_sections(s, f, c)
 
 
 def valid_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from teachload.functions import is_blank, nullif_blank, rnorm, tnorm, trim_whitespace
+from teachload.functions import nullif_blank, tnorm, trim_whitespace
 from teachload.operators.checks import classify_references
 from teachload.operators.intervals import DEFAULT_BIN_DAYS, overlap_pairs
 from teachload.operators.joins import left_join_on_key
@@ -306,8 +306,8 @@ def department_term_distinct_approx(curated: DataFrame) -> DataFrame:
 
 __all__ = [
     "course_profile", "department_term_distinct_approx", "faculty_availability", "faculty_profile",
-    "faculty_term_load", "filter_workload", "is_blank", "load_band", "overload_conflict_summary",
-    "overview_kpis", "rejected_reasons_summary", "rnorm", "term_order", "term_trend", "top_faculty",
+    "faculty_term_load", "filter_workload", "load_band", "overload_conflict_summary",
+    "overview_kpis", "rejected_reasons_summary", "term_order", "term_trend", "top_faculty",
     "unassigned_by_department_term", "utilization_by_department", "utilization_by_faculty",
     "workload_distribution",
 ]

@@ -90,3 +90,29 @@ def test_idempotent_run_skips_logged_keys(spark, data_root):
                                    appended.TableName.eqNullSafe(logged.TableName),
                                    appended.RowKey.eqNullSafe(logged.RowKey)], "left_semi")
     assert clash.count() == 0
+
+
+def test_append_new_and_close(spark):
+    from teachload.sources.issue_log import close_issues, open_exceptions
+    log = IssueLog.create(spark, new_work_dir(spark, "log"))
+    log.append(_issues(spark, 5), "2025-01-06 09:00:00")
+    assert log.append_new(_issues(spark, 8), "2025-01-13 09:00:00").count() == 3
+    ids = spark.createDataFrame([(1,), (2,), (2,)], "IssueID long")
+    closed = log.replace(close_issues(log.read(), ids))
+    assert open_exceptions(closed).count() == 6
+    assert {r.IssueID for r in closed.where("Status = 'Closed'").collect()} == {1, 2}
+
+
+def test_overlap_details_of_timestamps(spark):
+    from pyspark.sql import types as T
+    from teachload.operators.rules import time_overlaps
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in
+                           ["SectionID", "FacultyID", "CourseCode", "Term", "MeetingPattern", "ScheduledHoursPerWeek"]]
+                          + [T.StructField("StartDate", T.TimestampNTZType()), T.StructField("EndDate", T.TimestampNTZType())])
+    t = dt.datetime(2025, 1, 6, 9, 0)
+    rows = [("A", "F1", None, None, None, None, t, t + dt.timedelta(hours=2)),
+            ("B", "F1", None, None, None, None, t + dt.timedelta(hours=1), t + dt.timedelta(hours=3)),
+            ("C", "F1", None, None, None, None, t + dt.timedelta(hours=3), t + dt.timedelta(hours=4))]
+    out = time_overlaps(spark.createDataFrame(rows, schema)).collect()
+    assert [(r.RowKey, r.Details) for r in out] == [
+        ("A|B", "FacultyID=F1; A=A [2025-01-06 09:00 - 2025-01-06 11:00]; B=B [2025-01-06 10:00 - 2025-01-06 12:00]")]
