@@ -315,3 +315,36 @@ def overload_drilldown(sections: DataFrame, faculty: DataFrame, dedupe_dimension
 
 
 __all__ += ["overload_drilldown"]
+
+
+# Calendar months of each teaching season: Winter January to April, Spring May to August,
+# Fall September to December.
+SEASON_MONTHS = {"Winter": (1, 4), "Spring": (5, 8), "Fall": (9, 12)}
+TERM_NAME = r"^(Winter|Spring|Fall) ([0-9]{4})$"
+
+
+def term_date_mismatch(sections: DataFrame, season_months: dict[str, tuple[int, int]] | None = None) -> DataFrame:
+    """Sections whose start date lies outside the calendar window of their Term.
+
+    A Term reads 'Winter|Spring|Fall YYYY'; its window runs from the first day of its season's
+    first month to the last day of its last month in that year. Sections with an unreadable Term
+    or no start date are not judged. Catches dates years off and labels of a neighbouring term;
+    a late registration inside its term's window is not a finding.
+    """
+    months = season_months or SEASON_MONTHS
+    season = F.regexp_extract("Term", TERM_NAME, 1)
+    year = F.regexp_extract("Term", TERM_NAME, 2).cast("int")
+    first = F.lit(None).cast("int")
+    last = F.lit(None).cast("int")
+    for name, (a, b) in months.items():
+        first = F.when(season == name, F.lit(a)).otherwise(first)
+        last = F.when(season == name, F.lit(b)).otherwise(last)
+    start = F.col("StartDate")
+    inside = (F.year(start) == year) & (F.month(start) >= first) & (F.month(start) <= last)
+    judged = F.col("Term").rlike(TERM_NAME) & start.isNotNull()
+    bad = sections.where(judged & ~inside)
+    return project_issue(bad, "TermDateMismatch", MEDIUM, F.col("SectionID"),
+                         concat_text("Term=", F.col("Term"), "; StartDate=", format_point(start, "date")))
+
+
+__all__ += ["term_date_mismatch"]

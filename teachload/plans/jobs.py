@@ -190,6 +190,10 @@ def bad_hours(spark: SparkSession, tables_dir: str, max_hours: float = 40) -> Da
     return rules.bad_hours(_t(spark, tables_dir, "assignments"), max_hours)
 
 
+def term_date_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rules.term_date_mismatch(_t(spark, tables_dir, "assignments"))
+
+
 def run_all_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     s, f, c = _t(spark, tables_dir, "assignments", "faculty", "courses")
     return rules.run_validations(s, f, c)
@@ -261,6 +265,11 @@ def issue_runs_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log_reports.issue_runs_trend(_t(spark, tables_dir, "issue_log"))
 
 
+def issue_resolution_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    log, r = _t(spark, tables_dir, "issue_log", "issue_reviews")
+    return log_reports.issue_resolution_summary(log, r)
+
+
 def open_issue_age(spark: SparkSession, tables_dir: str, as_of: dt.datetime | str | None = None) -> DataFrame:
     return log_reports.open_issue_age(_t(spark, tables_dir, "issue_log"), as_of)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import datetime as dt
 import decimal
 
 from pyspark.sql import functions as F
@@ -105,3 +106,18 @@ def test_idempotent_run_adds_nothing_the_second_time(spark):
     s, f, c = sections_df(spark), faculty_df(spark), courses_df(spark)
     assert validation_run(s, f, c, log, "2025-03-01 08:00:00", idempotent=True).count() == 16
     assert validation_run(s, f, c, log, "2025-03-08 08:00:00", idempotent=True).count() == 0
+
+
+def test_term_date_mismatch(spark):
+    rows = [
+        ("T1", "F1", "P1", "Fall 2024", "3", dt.date(2024, 9, 5), dt.date(2024, 12, 1)),
+        ("T2", "F1", "P1", "Fall 2024", "3", dt.date(2024, 11, 2), dt.date(2024, 12, 1)),   # late, inside
+        ("T3", "F1", "P1", "Fall 2024", "3", dt.date(2025, 1, 10), dt.date(2025, 4, 1)),    # next term
+        ("T4", "F1", "P1", "Spring 2025", "3", dt.date(2035, 5, 7), dt.date(2035, 8, 1)),   # ten years off
+        ("T5", "F1", "P1", "Summer 2025", "3", dt.date(2025, 7, 1), dt.date(2025, 8, 1)),   # unreadable term
+        ("T6", "F1", "P1", None, "3", dt.date(2025, 7, 1), dt.date(2025, 8, 1)),
+        ("T7", "F1", "P1", "Winter 2025", "3", None, None),
+    ]
+    out = rules.term_date_mismatch(sections_df(spark, rows)).collect()
+    assert sorted((r.RowKey, r.Details) for r in out) == [
+        ("T3", "Term=Fall 2024; StartDate=2025-01-10"), ("T4", "Term=Spring 2025; StartDate=2035-05-07")]
