@@ -252,11 +252,13 @@ def run_validations(
     idempotent: bool = False,
     max_hours: float = 40,
     bin_days: int = DEFAULT_BIN_DAYS,
+    include_term_dates: bool = False,
 ) -> DataFrame:
     """All coded rules as one multiset of findings.
 
     Given ``log``, overlaps already logged are dropped; with ``idempotent`` every rule's findings
-    are checked against the log, so a rerun adds nothing.
+    are checked against the log, so a rerun adds nothing. BadHours and TermDateMismatch are
+    opt-in.
     """
     overlaps = time_overlaps(sections, bin_days)
     if log is not None and not idempotent:
@@ -270,6 +272,8 @@ def run_validations(
     ]
     if include_bad_hours:
         parts.append(bad_hours(sections, max_hours))
+    if include_term_dates:
+        parts.append(term_date_mismatch(sections))
     out = combine_issues(*parts)
     if log is not None and idempotent:
         out = not_yet_logged(out, log)
