@@ -55,14 +55,17 @@ def load_over_capacity(
     as a row-level join would.
     """
     by = list(by)
-    per_person = (
+    # First per raw id (a hash aggregation over the fact rows), then per person over the few
+    # spellings of each id, where the smallest raw id is taken.
+    per_raw = (
         sections.select(
             rnorm("FacultyID").alias("_k"), F.col("FacultyID"), parse_hours("ScheduledHoursPerWeek").alias("_h"), *by
         )
         .where(F.col("_k").isNotNull())
-        .groupBy("_k", *by)
-        .agg(F.sum("_h").alias("_sum"), F.min("FacultyID").alias("_raw"))
+        .groupBy("_k", "FacultyID", *by)
+        .agg(F.sum("_h").alias("_s"))
     )
+    per_person = per_raw.groupBy("_k", *by).agg(F.sum("_s").alias("_sum"), F.min("FacultyID").alias("_raw"))
     limits = _limit_rows(faculty, rnorm, dedupe_dimensions)
     j = per_person.join(limits, "_k")
     total = (F.col("_sum") * F.col("_n")).cast("decimal(20,2)")
