@@ -116,3 +116,27 @@ def test_overlap_details_of_timestamps(spark):
     out = time_overlaps(spark.createDataFrame(rows, schema)).collect()
     assert [(r.RowKey, r.Details) for r in out] == [
         ("A|B", "FacultyID=F1; A=A [2025-01-06 09:00 - 2025-01-06 11:00]; B=B [2025-01-06 10:00 - 2025-01-06 12:00]")]
+
+
+def test_a_run_stopped_before_its_manifest_leaves_the_log_unchanged(spark, monkeypatch):
+    from tests.fixture_data import courses_df, faculty_df, sections_df
+    from teachload.plans.validation import validation_run
+
+    log = IssueLog.create(spark, new_work_dir(spark, "log"))
+    s, f, c = sections_df(spark), faculty_df(spark), courses_df(spark)
+    real = IssueLog._write_state
+
+    def stop(self, *args):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(IssueLog, "_write_state", stop)
+    try:
+        validation_run(s, f, c, log, "2025-03-01 08:00:00", idempotent=True)
+    except RuntimeError:
+        pass
+    monkeypatch.setattr(IssueLog, "_write_state", real)
+    assert log.read().count() == 0 and log.high_water_mark == 0
+    # The restart appends every finding once; a further run appends nothing.
+    assert validation_run(s, f, c, log, "2025-03-01 09:00:00", idempotent=True).count() == 16
+    assert validation_run(s, f, c, log, "2025-03-01 10:00:00", idempotent=True).count() == 0
+    assert sorted(r.IssueID for r in log.read().collect()) == list(range(1, 17))
