@@ -52,17 +52,20 @@ def _seeded_log(spark: SparkSession, tables_dir: str) -> IssueLog:
 # -- inspection -----------------------------------------------------------------------------
 
 def profile_columns(spark: SparkSession, tables_dir: str, like: str = "%") -> DataFrame:
+    """Type, rows, nulls, blanks and distinct values of every matching column of the source and log tables."""
     names = ["faculty", "courses", "availability", "assignments", "issue_log", "issue_reviews", "allowed_dept_pairs"]
     return checks.profile_columns({n: scan_table(spark, tables_dir, n) for n in names}, like)
 
 
 def duplicate_dimension_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Person ids and course codes listed more than once, and whether their copies differ."""
     f, c = _t(spark, tables_dir, "faculty", "courses")
     return checks.dimension_duplicates(f, tnorm("FacultyID"), "faculty").unionByName(
         checks.dimension_duplicates(c, tnorm("CourseCode"), "courses"))
 
 
 def duplicate_key_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per keyed table: keys listed more than once and the surplus rows they add."""
     s, f, c = _t(spark, tables_dir, "assignments", "faculty", "courses")
     return (
         checks.duplicate_key_count(s, rnorm("SectionID"), "assignments")
@@ -72,41 +75,49 @@ def duplicate_key_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def blank_faculty_refs(spark: SparkSession, tables_dir: str, include_null: bool = True) -> DataFrame:
+    """Assignment rows whose person id is blank (and, by default, null)."""
     return checks.blank_keys(_t(spark, tables_dir, "assignments"), "FacultyID", include_null).select(
         "SectionID", "FacultyID")
 
 
 def orphan_course_refs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Course codes used by sections but missing from the catalogue, with section counts."""
     s, c = _t(spark, tables_dir, "assignments", "courses")
     return checks.orphan_keys(s, c, "CourseCode").groupBy("CourseCode").agg(F.count(F.lit(1)).alias("sections"))
 
 
 def orphan_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Availability rows of null, blank or unknown person ids, counted per raw id."""
     a, f = _t(spark, tables_dir, "availability", "faculty")
     orphans = checks.orphan_keys(a, f, "FacultyID", include_blank=True)
     return orphans.groupBy("FacultyID").agg(F.count(F.lit(1)).alias("slots"))
 
 
 def classify_faculty_refs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every assignment row's person reference labelled Known, Missing or Invalid."""
     s, f = _t(spark, tables_dir, "assignments", "faculty")
     return checks.classify_references(s, f, "FacultyID").select("SectionID", "FacultyID", "reference")
 
 
 def candidate_section_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per person, the section pairs an overlap check must compare (counted, not listed)."""
     return checks.candidate_pair_counts(_t(spark, tables_dir, "assignments"))
 
 
 def enrich_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each section joined to its person and course rows, with both raw departments."""
     s, f, c = _t(spark, tables_dir, "assignments", "faculty", "courses")
     return checks.enrich_sections(s, f, c)
 
 
 def valid_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Assignment rows usable for overlap checks: a person id and a non-empty date range."""
     return checks.valid_intervals(_t(spark, tables_dir, "assignments")).select(
         "SectionID", "FacultyID", "StartDate", "EndDate")
 
 
 def preview_rows(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """The first ``n`` assignment rows in a repeatable order, for inspection."""
     return checks.preview(_t(spark, tables_dir, "assignments"), n)
 
 
@@ -129,77 +140,93 @@ def intake_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- rules ------------------------------------------------------------------------------------
 
 def overload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overload findings: summed weekly hours above the person's limit."""
     s, f = _t(spark, tables_dir, "assignments", "faculty")
     return rules.overload(s, f)
 
 
 def overload_by_term(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overload findings per term."""
     s, f = _t(spark, tables_dir, "assignments", "faculty")
     return rules.overload(s, f, by=["Term"])
 
 
 def overload_deduped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overload findings with repeated faculty rows collapsed first."""
     s, f = _t(spark, tables_dir, "assignments", "faculty")
     return rules.overload(s, f, dedupe_dimensions=True)
 
 
 def overload_drilldown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The assignment rows behind each overload finding."""
     s, f = _t(spark, tables_dir, "assignments", "faculty")
     return rules.overload_drilldown(s, f)
 
 
 def unassigned_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unassigned findings: null, blank or unknown person ids."""
     s, f = _t(spark, tables_dir, "assignments", "faculty")
     return rules.unassigned(s, f)
 
 
 def unassigned_by_section(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unassigned findings keyed by the section."""
     s, f = _t(spark, tables_dir, "assignments", "faculty")
     return rules.unassigned(s, f, row_key="SectionID")
 
 
 def department_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """DepartmentMismatch findings: person's and course's departments differ."""
     s, f, c = _t(spark, tables_dir, "assignments", "faculty", "courses")
     return rules.department_mismatch(s, f, c)
 
 
 def department_mismatch_deduped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """DepartmentMismatch findings with repeated faculty and course rows collapsed first."""
     s, f, c = _t(spark, tables_dir, "assignments", "faculty", "courses")
     return rules.department_mismatch(s, f, c, dedupe_dimensions=True)
 
 
 def department_mismatch_allowed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """DepartmentMismatch findings minus the permitted department pairs."""
     s, f, c, a = _t(spark, tables_dir, "assignments", "faculty", "courses", "allowed_dept_pairs")
     return rules.department_mismatch(s, f, c, allowed=a)
 
 
 def duplicate_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """DuplicateSection findings: section ids on more than one row."""
     return rules.duplicate_sections(_t(spark, tables_dir, "assignments"))
 
 
 def time_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """TimeOverlap findings: pairs of one person's sections with overlapping dates."""
     return rules.time_overlaps(_t(spark, tables_dir, "assignments"))
 
 
 def time_overlaps_new(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """TimeOverlap findings whose pair is not logged yet."""
     s, log = _t(spark, tables_dir, "assignments", "issue_log")
     return rules.not_yet_logged(rules.time_overlaps(s), log, ["TimeOverlap"])
 
 
 def bad_hours(spark: SparkSession, tables_dir: str, max_hours: float = 40) -> DataFrame:
+    """BadHours findings: hours unreadable, not positive or above ``max_hours``."""
     return rules.bad_hours(_t(spark, tables_dir, "assignments"), max_hours)
 
 
 def term_date_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """TermDateMismatch findings: start dates outside their term's season."""
     return rules.term_date_mismatch(_t(spark, tables_dir, "assignments"))
 
 
 def run_all_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five coded rules as one set of findings."""
     s, f, c = _t(spark, tables_dir, "assignments", "faculty", "courses")
     return rules.run_validations(s, f, c)
 
 
 def run_all_rules_with_bad_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five coded rules and BadHours as one set of findings."""
     s, f, c = _t(spark, tables_dir, "assignments", "faculty", "courses")
     return rules.run_validations(s, f, c, include_bad_hours=True)
 
@@ -207,6 +234,7 @@ def run_all_rules_with_bad_hours(spark: SparkSession, tables_dir: str) -> DataFr
 # -- validation runs and the log ----------------------------------------------------------------
 
 def validation_run(spark: SparkSession, tables_dir: str, run_at: dt.datetime | str | None = None) -> DataFrame:
+    """One scheduled run: the five rules appended to a working copy of the log; returns the new rows."""
     s, f, c = _t(spark, tables_dir, "assignments", "faculty", "courses")
     return run_and_log(s, f, c, _seeded_log(spark, tables_dir), run_at)
 
@@ -215,6 +243,7 @@ def validation_rerun(
     spark: SparkSession, tables_dir: str, run_at_1: dt.datetime | str | None = None,
     run_at_2: dt.datetime | str | None = None,
 ) -> DataFrame:
+    """Two runs on unchanged inputs; returns what the second appends."""
     s, f, c = _t(spark, tables_dir, "assignments", "faculty", "courses")
     log = _seeded_log(spark, tables_dir)
     run_and_log(s, f, c, log, run_at_1)
@@ -222,11 +251,13 @@ def validation_rerun(
 
 
 def validation_run_idempotent(spark: SparkSession, tables_dir: str, run_at: dt.datetime | str | None = None) -> DataFrame:
+    """A run that appends only findings not yet logged; returns the new rows."""
     s, f, c = _t(spark, tables_dir, "assignments", "faculty", "courses")
     return run_and_log(s, f, c, _seeded_log(spark, tables_dir), run_at, idempotent=True)
 
 
 def validation_run_allowed(spark: SparkSession, tables_dir: str, run_at: dt.datetime | str | None = None) -> DataFrame:
+    """A run with the department allow-list in force; returns the new rows."""
     s, f, c, a = _t(spark, tables_dir, "assignments", "faculty", "courses", "allowed_dept_pairs")
     return run_and_log(s, f, c, _seeded_log(spark, tables_dir), run_at, allowed=a)
 
@@ -241,50 +272,61 @@ def close_reviewed_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reset_issue_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Empty a working copy of the log, keeping schema and IssueID high-water mark."""
     return _seeded_log(spark, tables_dir).reset()
 
 
 def open_exceptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log rows with Status exactly 'Open'."""
     return open_rows(_t(spark, tables_dir, "issue_log"))
 
 
 def exception_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Issue counts by rule, severity and status."""
     return log_reports.exception_summary(_t(spark, tables_dir, "issue_log"))
 
 
 def recurring_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Findings logged more than once, with first and last detection."""
     return log_reports.recurring_issues(_t(spark, tables_dir, "issue_log"))
 
 
 def stale_overlap_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open overlap findings that today's assignments no longer produce."""
     log, s = _t(spark, tables_dir, "issue_log", "assignments")
     return log_reports.stale_overlap_issues(log, rules.time_overlaps(s))
 
 
 def issue_runs_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Findings per detection date and rule."""
     return log_reports.issue_runs_trend(_t(spark, tables_dir, "issue_log"))
 
 
 def issue_resolution_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per rule: reviewed and closed issues and days from detection to closing."""
     log, r = _t(spark, tables_dir, "issue_log", "issue_reviews")
     return log_reports.issue_resolution_summary(log, r)
 
 
 def open_issue_age(spark: SparkSession, tables_dir: str, as_of: dt.datetime | str | None = None) -> DataFrame:
+    """Open issues per rule and the age of the oldest as of ``as_of`` (default now)."""
     return log_reports.open_issue_age(_t(spark, tables_dir, "issue_log"), as_of)
 
 
 def department_exception_drilldown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open issues per department reached through the finding's person, and rule."""
     log, s, f = _t(spark, tables_dir, "issue_log", "assignments", "faculty")
     return log_reports.department_exception_drilldown(log, s, f)
 
 
 def invalid_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews that cannot be applied to the log, with the reason."""
     r, log = _t(spark, tables_dir, "issue_reviews", "issue_log")
     return log_reports.invalid_reviews(r, log)
 
 
 def export_exceptions_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the open exceptions as CSV and return them as read back."""
     path = export_csv(open_rows(_t(spark, tables_dir, "issue_log")), new_work_dir(spark, "open-exceptions") + "/csv")
     return read_csv_export(spark, path, ISSUE_LOG)
 
@@ -301,6 +343,7 @@ def export_department_exceptions(spark: SparkSession, tables_dir: str) -> DataFr
 # -- curation and reports ---------------------------------------------------------------------
 
 def curate_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the curated and rejected sections; returns the curated rows as stored."""
     s, f, c = _t(spark, tables_dir, "assignments", "faculty", "courses")
     cur_path, _ = cur.write_curated(s, f, c, new_work_dir(spark, "curated"))
     return spark.read.parquet(cur_path)
@@ -312,62 +355,76 @@ def rejected_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_reasons_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected sections per reason, plus 'any'."""
     _, rejected = _curated(spark, tables_dir)
     return reports.rejected_reasons_summary(rejected)
 
 
 def overview_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline figures: curated sections, hours, people, courses, open exceptions."""
     curated, _ = _curated(spark, tables_dir)
     return reports.overview_kpis(curated, _t(spark, tables_dir, "issue_log"))
 
 
 def overview_kpis_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline figures with sketch-based distinct counts."""
     curated, _ = _curated(spark, tables_dir)
     return reports.overview_kpis(curated, _t(spark, tables_dir, "issue_log"), approximate=True)
 
 
 def workload_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curated sections and hours by department, term and delivery mode."""
     return reports.workload_distribution(_curated(spark, tables_dir)[0])
 
 
 def top_faculty(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` people with the most curated hours."""
     return reports.top_faculty(_curated(spark, tables_dir)[0], n)
 
 
 def faculty_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per person: curated sections, hours against limit, overload flag."""
     return reports.faculty_profile(_curated(spark, tables_dir)[0], _t(spark, tables_dir, "faculty"))
 
 
 def faculty_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per person: available weekdays, slots and weekly hours."""
     return reports.faculty_availability(_t(spark, tables_dir, "availability"))
 
 
 def course_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per course: attributes with curated sections, hours, terms and instructors."""
     return reports.course_profile(_curated(spark, tables_dir)[0], _t(spark, tables_dir, "courses"))
 
 
 def faculty_term_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curated hours and sections per person and term."""
     return reports.faculty_term_load(_curated(spark, tables_dir)[0])
 
 
 def utilization_by_faculty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percent of weekly limit per person and term, with a band."""
     return reports.utilization_by_faculty(_curated(spark, tables_dir)[0])
 
 
 def utilization_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percent of teaching capacity per department and term, with a band."""
     return reports.utilization_by_department(_curated(spark, tables_dir)[0])
 
 
 def overload_conflict_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per person: hours above the limit and overlapping section pairs."""
     return reports.overload_conflict_summary(_curated(spark, tables_dir)[0])
 
 
 def unassigned_by_department_term(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing and invalid person references by course department and term."""
     s, f, c = _t(spark, tables_dir, "assignments", "faculty", "courses")
     return reports.unassigned_by_department_term(s, f, c)
 
 
 def term_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curated hours per department and term with the change from the previous term."""
     return reports.term_trend(_curated(spark, tables_dir)[0])
 
 
@@ -375,10 +432,12 @@ def filter_workload(
     spark: SparkSession, tables_dir: str, terms: list[str] | None = None,
     departments: list[str] | None = None, faculty_ids: list[str] | None = None,
 ) -> DataFrame:
+    """Curated sections filtered by terms, departments and people."""
     return reports.filter_workload(_curated(spark, tables_dir)[0], terms, departments, faculty_ids)
 
 
 def department_term_distinct_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per department and term: sections and estimated distinct people and courses."""
     return reports.department_term_distinct_approx(_curated(spark, tables_dir)[0])
 
 
