@@ -52,36 +52,39 @@ def duplicate_lines(text: Column) -> Column:
     return let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))
 
 
-def shape(text: Column) -> Column:
-    """Word, character and symbol counts of a text, all that the learned limits need."""
+def traits(text: Column) -> Column:
+    """What is compared with the learned limits, from whole texts.
+
+    ``symbols`` is the share of symbols among the characters of words, ``length`` the characters of
+    words for each stretch of white space. Both are null for texts without words.
+    """
     return let(
         F.coalesce(text, F.lit("")),
         lambda t: let(
-            words_of(t),
-            lambda w: F.struct(
-                F.size(w).cast("long").alias("n_words"),
-                F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
-                (F.length(t) - F.length(F.regexp_replace(t, F.lit(r"[#*$%&|<>]"), F.lit("")))).cast("long").alias("n_symbols"),
+            F.length(F.regexp_replace(t, SPACE + "+", "")),
+            lambda chars: F.struct(
+                F.try_divide(n_symbols(t), chars).alias("symbols"),
+                F.when(chars > 0, chars / (F.length(t) - chars + 1)).alias("length"),
             ),
         ),
     )
 
 
-def measures(text: Column) -> dict[str, Column]:
-    """Counts of repetition; null counts as the empty text."""
-    t = F.coalesce(text, F.lit(""))
-    return {
-        "n_dup_lines": duplicate_lines(t).cast("long"),
-        "n_repeat_words": repeat_words(words_of(t)).cast("long"),
-    }
+def n_symbols(text: Column) -> Column:
+    return F.length(text) - F.length(F.regexp_replace(text, r"[#*$%&|<>]", ""))
 
 
-def _traits(shape_col: Column) -> dict[str, Column]:
-    """What is compared with the limits: symbols per character of words, and mean word length."""
-    return {
-        "symbols": F.try_divide(shape_col["n_symbols"], shape_col["word_chars"]),
-        "length": F.try_divide(shape_col["word_chars"], shape_col["n_words"]),
-    }
+def measures(text: Column) -> Column:
+    """Counts of words, their characters, symbols and repetition; null counts as the empty text."""
+
+    def counted(t: Column, w: Column) -> Column:
+        counts = {
+            "n_words": F.size(w), "word_chars": F.length(F.array_join(w, "")), "n_symbols": n_symbols(t),
+            "n_dup_lines": duplicate_lines(t), "n_repeat_words": repeat_words(w), "n_chars": F.length(t),
+        }
+        return F.struct(*[c.cast("long").alias(k) for k, c in counts.items()])
+
+    return let(F.coalesce(text, F.lit("")), lambda t: let(words_of(t), lambda w: counted(t, w)))
 
 
 SLACK = {"symbols": 0.02, "length": 1.5}
@@ -97,10 +100,9 @@ def learn_limits(
     far outliers fall outside. Sources with fewer than ``least`` documents take the range of their
     whole language. Texts without words are left out. Nulls form a language or source of their own.
     """
-    traits = df.select(F.col(lang_col).alias("lang"), F.col(source_col).alias("source"), shape(F.col(text_col)).alias("s"))
-    traits = traits.select("lang", "source", *[c.alias(k) for k, c in _traits(F.col("s")).items()])
-    by_source = traits.where(F.col("length").isNotNull()).groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *[F.kll_sketch_agg_double(k).alias(k) for k in SLACK]
+    rows = df.select(F.col(lang_col).alias("lang"), F.col(source_col).alias("source"), traits(F.col(text_col)).alias("s"))
+    by_source = rows.select("lang", "source", "s.*").groupBy("lang", "source").agg(
+        F.count("length").alias("n"), *[F.kll_sketch_agg_double(k).alias(k) for k in SLACK]
     )
     by_source = stored(df.sparkSession, by_source, "quality-sketches")
     by_lang = by_source.groupBy("lang").agg(*[F.kll_merge_agg_double(k).alias(f"{k}_all") for k in SLACK])
@@ -130,22 +132,18 @@ def judge(
     spark = df.sparkSession
     limits = stored(spark, learn_limits(df, text_col, lang_col, source_col), "quality-limits")
     limits = limits.select(F.struct("*").alias(limit := fresh_name(df, "limits")))
-    rows = df.withColumn(into, shape(df[text_col]))
-    rows = rows.join(
+    rows = df.withColumn(into, measures(df[text_col])).join(
         limits,
         F.col(lang_col).eqNullSafe(F.col(f"{limit}.lang")) & F.col(source_col).eqNullSafe(F.col(f"{limit}.source")), "left"
     )
-    outside = F.lit(False)
-    for k, value in _traits(F.col(into)).items():
-        outside |= ~value.between(F.col(f"{limit}.{k}_min"), F.col(f"{limit}.{k}_max"))
-    counts = measures(F.col(text_col))
-
-    def verdict(repeated: Column) -> Column:
-        n = F.col(into)["n_words"]
-        failed = (n < min_words) | (100 * repeated > max_repeat_pct * n)
-        return F.struct(
-            F.col(f"{into}.*"), counts["n_dup_lines"].alias("n_dup_lines"), repeated.alias("n_repeat_words"),
-            failed.alias("base_failed"), (~failed & ~F.coalesce(outside, F.lit(False))).alias("kept"),
-        )
-
-    return rows.withColumn(into, let(counts["n_repeat_words"], verdict)).drop(limit)
+    m = F.col(into)
+    found = {
+        "symbols": F.try_divide(m["n_symbols"], m["word_chars"]),
+        "length": m["word_chars"] / (m["n_chars"] - m["word_chars"] + 1),
+    }
+    normal = F.lit(True)
+    for k, value in found.items():
+        normal &= F.coalesce(value.between(F.col(f"{limit}.{k}_min"), F.col(f"{limit}.{k}_max")), F.lit(True))
+    failed = (m["n_words"] < min_words) | (100 * m["n_repeat_words"] > max_repeat_pct * m["n_words"])
+    verdict = F.struct(F.col(f"{into}.*"), failed.alias("base_failed"), (~failed & normal).alias("kept"))
+    return rows.withColumn(into, verdict).drop(limit)

@@ -12,9 +12,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from teachload.llm import bpe, pii, quality, token_counts
+from teachload.llm import (
+    bpe, decontaminate, language, near_dedup, pii, quality, repeats, token_counts, token_store, warc,
+)
 from teachload.llm.columns import ship_package
-from teachload.session import checkpoint_root
+from teachload.session import checkpoint_root, new_work_dir
 from teachload.sources.tables import table_path
 
 
@@ -72,3 +74,53 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id",
         *[F.col(f"quality.{c}") for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")],
     )
+
+
+def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages as WARC records and list the records read back from the archive."""
+    path = new_work_dir(spark, "page-archive")
+    warc.write_archive(_table(spark, tables_dir, "pages"), path)
+    found = warc.read_index(spark, path)
+    return found.withColumn("refers_to", F.col("refers_to").cast("long"))
+
+
+def document_token_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the token ids of all documents and list the documents read back from the store."""
+    path = new_work_dir(spark, "token-store")
+    token_store.write_tokens(_table(spark, tables_dir, "documents"), path, tokenizer_file("byte_bpe_50k.json"))
+    return token_store.read_documents(spark, path)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = language.fit(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language.predict(F.col("text"), model).alias("p"))
+    return found.select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), F.col("p.score").alias("score"))
+
+
+def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near duplicates of every document; the smallest id of each group is kept."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return near_dedup.near_duplicates(docs).select(
+        "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+    )
+
+
+def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages that occur more than once in the corpus."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    kept = F.col("repeats.kept")
+    return repeats.remove_repeats(docs).select(
+        "doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length(kept)).alias("n_removed"), "repeats.n_spans",
+        F.sha2(kept, 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each benchmark item found in a document, with its place and the number of edited words."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = decontaminate.find_items(docs, _table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", F.explode("benchmark_items").alias("m")).select("doc_id", "m.*")
