@@ -26,7 +26,7 @@ from teachload.llm.word_hashes import BLOCK, Hasher, mix, text_buffers
 
 LENGTH, GRAM = 200, 32
 BEFORE = LENGTH - GRAM  # how far a passage may start before its anchor
-CROWD = 1000  # most suffixes of one anchor that are compared in one task
+CROWD = 20_000  # most suffixes of one anchor that are compared in one task, about 8 MB
 MARGIN = 2 * LENGTH
 
 
