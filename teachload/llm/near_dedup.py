@@ -3,11 +3,11 @@
 Each text becomes the set of its distinct five-word runs. Every hash function gives two signature
 values, the least and the greatest hash of the set, so half the functions suffice. Bands of three
 values put similar sets into common buckets: of two sets with similarity 0.75, all 24 bands miss
-with a chance of 2 in a million. Within a bucket whole signatures tell which pairs are worth a
-comparison, and these are compared exactly.
+with a chance of 2 in a million. Links are confirmed on the full sets.
 
-Equal sets are one class from the start. Later rounds only look for links between classes that are
-not connected yet, so a large group of copies costs little more than its members.
+Equal sets are one class from the start. Two rounds link each class to the one whose signature
+agrees best, which connects most groups. The last round compares what shares a bucket but is not
+connected yet. So a large group of copies costs little more than its members.
 """
 
 from __future__ import annotations
@@ -84,99 +84,132 @@ def _by_cell(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield held
 
 
-def _likely_pairs(best: bool):
-    """Pairs of a cell from different components whose signatures agree enough.
+def _likely_partners(batches):
+    """For each set of a cell the most similar set of another component, if signatures agree enough."""
+    for t in _by_cell(batches):
+        ids, comps = t.column("set_id").to_numpy(), t.column("component").to_numpy()
+        if (comps == comps[0]).all():
+            continue
+        s = np.frombuffer(b"".join(t.column("signature").to_pylist()), np.uint8).reshape(len(ids), -1)
+        for i in range(0, len(ids), 64):
+            rows = slice(i, i + 64)
+            agree = (s[rows, None] == s[None]).sum(axis=2, dtype=np.int32)
+            agree[comps[rows, None] == comps[None]] = 0
+            partner = agree.argmax(axis=1)
+            x = np.flatnonzero(agree[np.arange(len(partner)), partner] >= LEAST_AGREEMENT * s.shape[1])
+            if len(x):
+                yield pa.RecordBatch.from_pydict({
+                    "cell": np.full(len(x), t.column(0)[0].as_py()), "a": ids[x + i], "b": ids[partner[x]], "agree": agree[x, partner[x]],
+                })
 
-    With ``best``, only the most similar partner of each set.
-    """
 
-    def pairs(batches):
-        for t in _by_cell(batches):
-            ids, comps, sizes = (t.column(c).to_numpy() for c in ("set_id", "component", "n"))
-            if (comps == comps[0]).all():
-                continue
-            s = np.frombuffer(b"".join(t.column("signature").to_pylist()), np.uint8).reshape(len(ids), -1)
-            needed = LEAST_AGREEMENT * s.shape[1]
-            for i in range(0, len(ids), 64):
-                rows = slice(i, i + 64)
-                agree = (s[rows, None] == s[None]).sum(axis=2, dtype=np.int32)
-                a, b = sizes[rows, None], sizes[None]
-                agree[(comps[rows, None] == comps[None]) | (100 * np.minimum(a, b) < 75 * np.maximum(a, b))] = 0
-                if best:
-                    partner = agree.argmax(axis=1)
-                    x = np.flatnonzero(agree[np.arange(len(partner)), partner] >= needed)
-                    y = partner[x]
-                else:
-                    x, y = np.nonzero(agree >= needed)
-                    x, y = x[x + i < y], y[x + i < y]
-                if len(x):
-                    yield pa.RecordBatch.from_pydict({
-                        "cell": np.full(len(x), t.column(0)[0].as_py()), "a": ids[x + i], "b": ids[y], "agree": agree[x, y],
-                    })
-
-    return pairs
+class Forest:
+    """Joins components and tells whether two are still apart."""
+
+    def __init__(self, components: Iterable[int]):
+        self.parent = {c: c for c in components}
+
+    def top(self, c: int) -> int:
+        while self.parent[c] != c:
+            self.parent[c] = c = self.parent[self.parent[c]]
+        return c
+
+    def join(self, a: int, b: int) -> bool:
+        a, b = self.top(a), self.top(b)
+        self.parent[a] = b
+        return a != b
+
+
+def _runs(text: pa.Scalar) -> np.ndarray:
+    return shingles(words_hashed(np.frombuffer(text.as_py().encode(), np.uint8)))
+
+
+def _as_links(links: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links)], names=["a", "b"])
 
 
 def _confirmed(batches):
-    """A spanning forest of the true links among the listed pairs of each cell."""
+    """A spanning forest of the true links among the listed partners of each cell."""
     for t in _by_cell(batches):
-        ids = t.column("set_id").to_pylist()
+        ids, comps = t.column("set_id").to_pylist(), t.column("component").to_pylist()
         place = {s: i for i, s in enumerate(ids)}
-        root = {c: c for c in t.column("component").to_pylist()}
-        comps = t.column("component").to_pylist()
-        runs: dict[int, np.ndarray] = {}
-        links = []
-
-        def top(c):
-            while root[c] != c:
-                root[c] = c = root[root[c]]
-            return c
-
-        def runs_of(i):
-            if i not in runs:
-                data = np.frombuffer(t.column("text")[i].as_py().encode(), np.uint8)
-                runs[i] = shingles(words_hashed(data))
-            return runs[i]
-
+        forest, runs, links = Forest(comps), {}, []
         for i, partners in enumerate(t.column("partners").to_pylist()):
-            for p in partners:
-                j = place[p]
-                a, b = top(comps[i]), top(comps[j])
-                if a == b:
+            for j in map(place.get, partners):
+                if forest.top(comps[i]) == forest.top(comps[j]):
                     continue
-                x, y = runs_of(i), runs_of(j)
+                x, y = (runs[k] if k in runs else runs.setdefault(k, _runs(t.column("text")[k])) for k in (i, j))
                 common = len(np.intersect1d(x, y, assume_unique=True))
-                if 100 * common >= 75 * (len(x) + len(y) - common):
-                    root[a] = b
+                if 100 * common >= 75 * (len(x) + len(y) - common) and forest.join(comps[i], comps[j]):
                     links.append((ids[i], ids[j]))
         if links:
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links)], names=["a", "b"])
+            yield _as_links(links)
+
+
+def _all_links(batches):
+    """A spanning forest of all true links between different components of each cell.
+
+    Runs that several members share become columns of a 0/1 matrix, whose products with itself are
+    the sizes of all intersections. Columns are taken in blocks, so its size is bounded.
+    """
+    for t in _by_cell(batches):
+        ids, comps = t.column("set_id").to_pylist(), t.column("component").to_numpy()
+        if (comps == comps[0]).all():
+            continue
+        runs = [_runs(text) for text in t.column("text")]
+        sizes = np.array([len(r) for r in runs])
+        owner = np.repeat(np.arange(len(runs)), sizes)
+        _, column, count = np.unique(np.concatenate(runs), return_inverse=True, return_counts=True)
+        shared = count[column] > 1
+        owner, column = owner[shared], (np.cumsum(count > 1) - 1)[column[shared]]
+        common = np.zeros((len(runs), len(runs)), np.float32)
+        width = max(256, (1 << 23) // len(runs))
+        for at in range(0, int(column.max(initial=-1)) + 1, width):
+            inside = (column >= at) & (column < at + width)
+            has = np.zeros((len(runs), width), np.float32)
+            has[owner[inside], column[inside] - at] = 1
+            common += has @ has.T
+        alike = (100 * common >= 75 * (sizes[:, None] + sizes - common)) & (comps[:, None] < comps)
+        forest = Forest(comps.tolist())
+        links = [(ids[i], ids[j]) for i, j in zip(*np.nonzero(alike)) if forest.join(int(comps[i]), int(comps[j]))]
+        if links:
+            yield _as_links(links)
 
 
-def _links(members: DataFrame, texts: DataFrame, best: bool) -> DataFrame:
-    """True links between sets of different components that share a bucket.
+def _cells(members: DataFrame, *columns: str) -> DataFrame:
+    """Members of buckets that hold several components, by cell.
 
-    ``members``: bucket, set_id, component, n, signature. Buckets over ``CELL`` members are split
-    into blocks, and every two blocks meet in a cell of their own.
+    Buckets over ``CELL`` members are split into blocks, and every two blocks meet in one cell.
     """
     crowd = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("component").alias("lo"), F.max("component").alias("hi"))
     open_buckets = crowd.where("lo <> hi").select("bucket", F.ceil(F.col("size") / CELL).cast("int").alias("blocks"))
     split = members.join(open_buckets, "bucket").withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
     split = split.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     cell = F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("cell")
-    cells = split.select(cell, "set_id", "component", "n", "signature").repartition("cell").sortWithinPartitions("cell")
-    pairs = cells.mapInArrow(_likely_pairs(best), "cell long, a long, b long, agree int")
-    if best:
-        pairs = pairs.groupBy("a").agg(F.max(F.struct("agree", "b", "cell")).alias("p")).select("p.cell", "a", "p.b")
-    else:  # a pair may share several buckets
-        pairs = pairs.groupBy("a", "b").agg(F.min("cell").alias("cell"))
+    return split.select(cell, "set_id", "component", *columns)
+
+
+def _sorted_cells(rows: DataFrame) -> DataFrame:
+    return rows.repartition("cell").sortWithinPartitions("cell")
+
+
+def _best_links(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """True links of sets to the most similar other set, which connect most of each group."""
+    cells = _sorted_cells(_cells(members, "signature"))
+    pairs = cells.mapInArrow(_likely_partners, "cell long, a long, b long, agree int")
+    pairs = pairs.groupBy("a").agg(F.max(F.struct("agree", "b", "cell")).alias("p")).select("p.cell", "a", "p.b")
     sides = pairs.select("cell", F.col("a").alias("set_id"), F.col("b").alias("partner")).union(
         pairs.select("cell", "b", F.lit(None).cast("long"))
     )
     sides = sides.groupBy("cell", "set_id").agg(F.collect_list("partner").alias("partners"))
     sides = sides.join(texts, "set_id").join(members.select("set_id", "component").distinct(), "set_id")
-    sides = sides.select("cell", "set_id", "component", "partners", "text").repartition("cell").sortWithinPartitions("cell")
-    return sides.mapInArrow(_confirmed, "a long, b long")
+    return _sorted_cells(sides.select("cell", "set_id", "component", "partners", "text")).mapInArrow(_confirmed, "a long, b long")
+
+
+def _other_links(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Every true link that still connects two components."""
+    cells = _cells(members).join(texts, "set_id").select("cell", "set_id", "component", "text")
+    return _sorted_cells(cells).mapInArrow(_all_links, "a long, b long")
 
 
 def near_duplicates(
@@ -210,15 +243,15 @@ def near_duplicates(
     texts = stored(spark, texts.select("set_id", "text").dropDuplicates(["set_id"]), "candidate-texts")
 
     links, labels = None, None
-    for best in (True, True, False):
-        members = entries.join(sets.select("set_id", "n", "signature"), "set_id")
+    for find in (_best_links, _best_links, _other_links):
+        members = entries.join(sets.select("set_id", "signature"), "set_id")
         if labels is None:
             members = members.withColumn("component", F.col("set_id"))
         else:
             members = members.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
                 "component", F.coalesce("component", "set_id")
             )
-        new = stored(spark, _links(members, texts, best), "links")
+        new = stored(spark, find(members, texts), "links")
         links = new if links is None else links.union(new)
         labels = connected_components(links)
 
