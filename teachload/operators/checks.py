@@ -177,7 +177,8 @@ def profile_columns(tables: dict[str, DataFrame], like: str = "%") -> DataFrame:
                     "_c.distinct_values")
         )
     if not parts:
-        raise ValueError(f"no column matches {like!r}")
+        empty = "table_name string, column_name string, data_type string, rows long, nulls long, blanks long, distinct_values long"
+        return next(iter(tables.values())).sparkSession.createDataFrame([], empty)
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 

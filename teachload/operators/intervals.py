@@ -5,14 +5,16 @@ Each unordered pair of rows with different ids is returned once, oriented so tha
 (text order); rows with equal ids never pair, and repeated rows repeat their pairs.
 
 Spark has no range join, and a plain equi-join on the key compares every pair of a key's rows.
-Instead the time line is cut into bins of ``bin_days`` days:
+Instead the time line is cut into bins of ``bin_days`` days, and again into bins 64 and 4096 times
+as long:
 
-* side X holds every row once per bin its range touches;
-* side Y holds every row once, in the bin of its start day.
+* side X holds every row once per bin its range touches, in the smallest size of which it touches
+  at most 64 bins, so an open-ended range stays a few dozen rows;
+* side Y holds every row once per size, in the bin of its start day.
 
 Of two overlapping rows, the one starting later (ties broken by id) starts inside the other's
 range, so the pair meets exactly once: X = the earlier row, Y = the later row, in the later row's
-start bin. The join is an equi-join on (key, bin) with a cheap residual, so a person's sections
+start bin of X's size. The join is an equi-join on (key, bin) with a cheap residual, so a person's sections
 are compared only with sections active at the same time rather than with all of them, and a
 hot key is spread over its bins (adaptive execution further splits skewed partitions).
 """
@@ -23,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BIN_DAYS = 91
+SIZES, GROWTH = 3, 64
 
 
 def _day(c: Column) -> Column:
@@ -39,24 +42,26 @@ def interval_bin_sides(
     carry: tuple[str, ...] = (),
     bin_days: int = DEFAULT_BIN_DAYS,
 ) -> tuple[DataFrame, DataFrame, list[str]]:
-    """The two sides of the binned join: X (one row per touched bin) and Y (start bin only)."""
+    """The two sides of the binned join: X (a row per touched bin) and Y (a row per bin size)."""
     if bin_days < 1:
         raise ValueError("bin_days must be at least 1")
     cols = list(dict.fromkeys([id_col, start_col, end_col, *carry]))
     base = df.select(key.alias("_k"), *[F.col(c) for c in cols])
-    b = F.lit(bin_days)
-    start_bin = F.floor(_day(F.col(start_col)) / b)
     # A range [start, end) touches the bins of its first day through the day before its end;
     # for timestamps the end day itself may be touched, so include it.
-    last_day = _day(F.col(end_col)) - (1 if dict(df.dtypes)[end_col] == "date" else 0)
-    end_bin = F.floor(last_day / b)
-    x = base.select(
-        F.col("_k").alias("x__k"),
-        F.explode(F.sequence(start_bin, F.greatest(start_bin, end_bin))).alias("x__bin"),
-        *[F.col(c).alias(f"x_{c}") for c in cols],
-    )
-    y = base.select(
-        F.col("_k").alias("y__k"), start_bin.alias("y__bin"), *[F.col(c).alias(f"y_{c}") for c in cols])
+    first_day = _day(F.col(start_col))
+    last_day = F.greatest(first_day, _day(F.col(end_col)) - (1 if dict(df.dtypes)[end_col] == "date" else 0))
+    sizes = [bin_days * GROWTH**i for i in range(SIZES)]
+    first, last = ([F.floor(day / F.lit(size)) for size in sizes] for day in (first_day, last_day))
+    # The size's number is part of the bin's.
+    numbered = lambda size: lambda n: n * SIZES + size
+    touched = F.when(F.lit(False), F.array().cast("array<bigint>"))
+    for i in range(SIZES):
+        fits = last[i] - first[i] < GROWTH if i + 1 < SIZES else F.lit(True)
+        touched = touched.when(fits, F.transform(F.sequence(first[i], last[i]), numbered(i)))
+    x = base.select(F.col("_k").alias("x__k"), F.explode(touched).alias("x__bin"), *[F.col(c).alias(f"x_{c}") for c in cols])
+    starts = F.explode(F.array(*[numbered(i)(first[i]) for i in range(SIZES)]))
+    y = base.select(F.col("_k").alias("y__k"), starts.alias("y__bin"), *[F.col(c).alias(f"y_{c}") for c in cols])
     return x, y, cols
 
 

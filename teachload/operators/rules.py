@@ -327,7 +327,7 @@ __all__ += ["overload_drilldown"]
 # Calendar months of each teaching season: Winter January to April, Spring May to August,
 # Fall September to December.
 SEASON_MONTHS = {"Winter": (1, 4), "Spring": (5, 8), "Fall": (9, 12)}
-TERM_NAME = r"^(Winter|Spring|Fall) ([0-9]{4})$"
+TERM_NAME = r"^(Winter|Spring|Fall) ([0-9]{4})\z"
 
 
 def term_date_mismatch(sections: DataFrame, season_months: dict[str, tuple[int, int]] | None = None) -> DataFrame:

@@ -15,14 +15,15 @@ from pyspark.sql import types as T
 
 from teachload.functions import rnorm, tnorm
 from teachload.operators import checks, rules
+from teachload.operators.meetings import meeting_conflicts
 from teachload.plans import curate as cur
 from teachload.plans import log_reports, reports
 from teachload.plans.validation import validation_run as run_and_log
 from teachload.session import new_work_dir
 from teachload.sources.export import export_csv, read_csv_export
 from teachload.sources.issue_log import IssueLog, open_exceptions as open_rows
-from teachload.sources.schemas import ISSUE_LOG, LOG_COLUMNS, SCHEMAS
-from teachload.sources.storage import path_exists
+from teachload.sources.schemas import ISSUE_LOG, ISSUES, LOG_COLUMNS, SCHEMAS
+from teachload.sources.storage import is_folder, path_exists
 from teachload.sources.tables import read_source, scan_table, table_path
 from teachload.streaming.overlaps import start_overlap_detection
 from teachload.streaming.row_checks import start_row_checks
@@ -441,20 +442,32 @@ def department_term_distinct_approx(spark: SparkSession, tables_dir: str) -> Dat
     return reports.department_term_distinct_approx(_curated(spark, tables_dir)[0])
 
 
+def section_meeting_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of one person's sections that meet on the same weekday at the same time."""
+    return meeting_conflicts(_t(spark, tables_dir, "assignments"))
+
+
 # -- streaming --------------------------------------------------------------------------------
 
-def streaming_row_checks(spark: SparkSession, tables_dir: str, pattern: str = "assignments.parquet") -> DataFrame:
-    """Stream the assignment files of ``tables_dir`` through the row checks; returns the sink."""
+def _stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern that stream one table, stored as one file or as a folder of parts."""
+    path = table_path(tables_dir, name)
+    return (path, "*.parquet") if is_folder(spark, path) else (tables_dir, f"{name}.parquet")
+
+
+def streaming_row_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the assignments table through the row checks; returns the sink."""
     work = new_work_dir(spark, "stream-row-checks")
-    q = start_row_checks(spark, tables_dir, _t(spark, tables_dir, "faculty"), f"{work}/sink",
-                         f"{work}/checkpoint", pattern)
+    source, pattern = _stream_source(spark, tables_dir, "assignments")
+    q = start_row_checks(spark, source, _t(spark, tables_dir, "faculty"), f"{work}/sink", f"{work}/checkpoint", pattern)
     q.awaitTermination()
-    return spark.read.parquet(f"{work}/sink")
+    return spark.read.schema(ISSUES).parquet(f"{work}/sink")
 
 
-def streaming_overlap_detection(spark: SparkSession, tables_dir: str, pattern: str = "assignments.parquet") -> DataFrame:
-    """Stream the assignment files of ``tables_dir`` through the overlap detection; returns the sink."""
+def streaming_overlap_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the assignments table through the overlap detection; returns the sink."""
     work = new_work_dir(spark, "stream-overlaps")
-    q = start_overlap_detection(spark, tables_dir, f"{work}/sink", f"{work}/checkpoint", pattern)
+    source, pattern = _stream_source(spark, tables_dir, "assignments")
+    q = start_overlap_detection(spark, source, f"{work}/sink", f"{work}/checkpoint", pattern)
     q.awaitTermination()
-    return spark.read.parquet(f"{work}/sink")
+    return spark.read.schema(ISSUES).parquet(f"{work}/sink")

@@ -168,13 +168,13 @@ def _minutes(c) -> F.Column:
                   F.regexp_extract(t, TIME_OF_DAY, 1).cast("int") * 60 + F.regexp_extract(t, TIME_OF_DAY, 2).cast("int"))
 
 
-def faculty_availability(availability: DataFrame) -> DataFrame:
+def faculty_availability(availability: DataFrame, merge_spellings: bool = False) -> DataFrame:
     """Per person: available weekdays, valid slots, weekly available hours and invalid rows.
 
     A slot is valid when its day is Monday to Friday (short or long name, any case) and both
-    times read as H:mm or HH:mm with start before end. Valid slots are counted once per
-    (person, weekday, start, end), so repeated or re-spelled copies do not add hours; invalid
-    rows are counted once per distinct raw row.
+    times read as H:mm or HH:mm with start before end. Exact repeats of a
+    row count once. With ``merge_spellings``, valid slots also count once per (person, weekday,
+    start, end), however their rows are spelled.
     """
     day = F.lower(trim_whitespace("Day"))
     weekday = F.when(day.isin(DAY_NAMES), day).when(day.isin(LONG_DAY_NAMES), F.substring(day, 1, 3))
@@ -184,7 +184,7 @@ def faculty_availability(availability: DataFrame) -> DataFrame:
     units = availability.select(
         tnorm("FacultyID").alias("faculty_key"), ok.alias("_ok"),
         F.when(ok, F.struct(weekday.alias("d"), s.alias("s"), e.alias("e"))).alias("_slot"),
-        F.when(~ok, raw).alias("_bad"),
+        (F.when(~ok, raw) if merge_spellings else raw).alias("_row"),
     ).distinct()
     return units.groupBy("faculty_key").agg(
         F.count_distinct(F.col("_slot.d")).alias("available_days"),
@@ -243,7 +243,7 @@ def unassigned_by_department_term(sections: DataFrame, faculty: DataFrame, cours
     return g.withColumn("unassigned", F.col("missing") + F.col("invalid"))
 
 
-TERM_PATTERN = r"^(Winter|Spring|Fall) ([0-9]{4})$"
+TERM_PATTERN = r"^(Winter|Spring|Fall) ([0-9]{4})\z"
 SEASON_ORDER = {"Winter": 0, "Spring": 1, "Fall": 2}
 
 
@@ -289,11 +289,10 @@ def filter_workload(
 
 
 def rejected_reasons_summary(rejected: DataFrame) -> DataFrame:
-    """Rejected sections per reason, plus 'any' for sections with at least one reason."""
-    return (
-        rejected.select(F.explode(F.array_append("reasons", F.lit("any"))).alias("reason"))
-        .groupBy("reason").agg(F.count(F.lit(1)).alias("sections"))
-    )
+    """Rejected sections per reason, plus 'any' for sections with at least one reason (0 if none)."""
+    count = F.count(F.lit(1)).alias("sections")
+    by_reason = rejected.select(F.explode("reasons").alias("reason")).groupBy("reason").agg(count)
+    return by_reason.union(rejected.agg(count).select(F.lit("any"), "sections"))
 
 
 def department_term_distinct_approx(curated: DataFrame) -> DataFrame:

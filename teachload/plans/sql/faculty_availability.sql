@@ -1,4 +1,4 @@
--- Per person: weekdays, distinct valid slots, weekly hours and distinct invalid rows.
+-- Per person: weekdays, valid slots, weekly hours and invalid rows, exact repeats counted once.
 WITH r AS (
   SELECT DISTINCT * FROM availability
 ), p AS (
@@ -17,7 +17,7 @@ WITH r AS (
 ), v AS (
   SELECT *, coalesce(d IS NOT NULL AND s IS NOT NULL AND e IS NOT NULL AND s < e, false) AS ok FROM p
 ), good AS (
-  SELECT DISTINCT faculty_key, d, s, e FROM v WHERE ok
+  SELECT faculty_key, d, s, e FROM v WHERE ok
 ), keys AS (SELECT DISTINCT faculty_key FROM v)
 SELECT k.faculty_key,
        (SELECT count(DISTINCT d) FROM good g WHERE g.faculty_key IS NOT DISTINCT FROM k.faculty_key) AS available_days,

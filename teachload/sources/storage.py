@@ -16,6 +16,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created earlier in the same run (staging data only)."""
     fs, p = _fs_path(spark, path)

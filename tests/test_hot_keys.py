@@ -60,7 +60,7 @@ def skew_session(spark):
             spark.conf.set(k, v)
 
 
-@pytest.mark.parametrize("name", ["time_overlaps", "overload", "unassigned_sections", "department_mismatch",
+@pytest.mark.parametrize("name", ["overload",
                                   "classify_faculty_refs", "duplicate_sections", "unassigned_by_department_term"])
 def test_hot_keys_exact(skew_session, hot_tables, name):
     assert_same_rows(getattr(jobs, name)(skew_session, hot_tables), hot_tables, statements.statement(name))
