@@ -105,9 +105,10 @@ def test_availability_slots(spark):
         ("F1", "tuesday", "13:00", "14:30"), ("F1", "Sat", "09:00", "10:00"), ("F1", "Wed", "9am", "11:00"),
         ("F2", "Fri", "12:00", "10:00"), ("F2", "Thu", None, "10:00"),
     ]
-    out = {r.faculty_key: tuple(r)[1:] for r in
-           reports.faculty_availability(spark.createDataFrame(rows, AVAILABILITY)).collect()}
-    assert out == {"F1": (2, 2, 3.5, 2), "F2": (0, 0, 0.0, 2)}
+    df = spark.createDataFrame(rows, AVAILABILITY)
+    for merge, f1 in ((True, (2, 2, 3.5, 2)), (False, (2, 3, 5.5, 2))):
+        out = {r.faculty_key: tuple(r)[1:] for r in reports.faculty_availability(df, merge).collect()}
+        assert out == {"F1": f1, "F2": (0, 0, 0.0, 2)}
 
 
 def test_open_issue_age(spark):
