@@ -29,6 +29,7 @@ FACTORS = np.random.default_rng(7).integers(0, 1 << 63, HASHES, dtype=np.uint64)
 CELL = 512  # members of a bucket that are compared with each other at once
 # Sets of similarity 0.75 agree in fewer than this share of signature values once in 100,000 pairs.
 LEAST_AGREEMENT = 0.56
+SURE_AGREEMENT = 0.5  # the same for once in ten million pairs
 SKETCH = "struct<n:long,set_id:long,bands:array<long>,signature:binary>"
 
 
@@ -84,22 +85,39 @@ def _by_cell(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield held
 
 
+def _signatures(table: pa.Table) -> np.ndarray:
+    """One row for each place of the signatures, one column for each set."""
+    joined = b"".join(table.column("signature").to_pylist())
+    return np.ascontiguousarray(np.frombuffer(joined, np.uint8).reshape(table.num_rows, -1).T)
+
+
+def _agreement(signatures: np.ndarray, rows: slice) -> np.ndarray:
+    """In how many places the signatures of ``rows`` agree with each signature."""
+    if signatures.shape[1] <= 64:
+        return (signatures[:, rows, None] == signatures[:, None]).sum(axis=0, dtype=np.uint8)
+    agree = np.zeros((signatures[0, rows].size, signatures.shape[1]), np.uint8)
+    for values in signatures:
+        agree += values[rows, None] == values
+    return agree
+
+
 def _likely_partners(batches):
     """For each set of a cell the most similar set of another component, if signatures agree enough."""
     for t in _by_cell(batches):
         ids, comps = t.column("set_id").to_numpy(), t.column("component").to_numpy()
         if (comps == comps[0]).all():
             continue
-        s = np.frombuffer(b"".join(t.column("signature").to_pylist()), np.uint8).reshape(len(ids), -1)
+        s = _signatures(t)
         for i in range(0, len(ids), 64):
             rows = slice(i, i + 64)
-            agree = (s[rows, None] == s[None]).sum(axis=2, dtype=np.int32)
+            agree = _agreement(s, rows)
             agree[comps[rows, None] == comps[None]] = 0
             partner = agree.argmax(axis=1)
-            x = np.flatnonzero(agree[np.arange(len(partner)), partner] >= LEAST_AGREEMENT * s.shape[1])
+            x = np.flatnonzero(agree[np.arange(len(partner)), partner] >= LEAST_AGREEMENT * len(s))
             if len(x):
                 yield pa.RecordBatch.from_pydict({
-                    "cell": np.full(len(x), t.column(0)[0].as_py()), "a": ids[x + i], "b": ids[partner[x]], "agree": agree[x, partner[x]],
+                    "cell": np.full(len(x), t.column(0)[0].as_py()), "a": ids[x + i], "b": ids[partner[x]],
+                    "agree": agree[x, partner[x]].astype(np.int32),
                 })
 
 
@@ -146,32 +164,58 @@ def _confirmed(batches):
             yield _as_links(links)
 
 
+def _common_runs(runs: list[np.ndarray], i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Sizes of the intersections of sets i and sets j.
+
+    Runs that several sets share become columns of a bit matrix, taken in blocks of bounded size.
+    """
+    owner = np.repeat(np.arange(len(runs)), [len(r) for r in runs])
+    _, column, count = np.unique(np.concatenate(runs), return_inverse=True, return_counts=True)
+    shared = count[column] > 1
+    owner, column = owner[shared], (np.cumsum(count > 1) - 1)[column[shared]]
+    common = np.zeros(len(i), np.int64)
+    width = max(512, (1 << 24) // len(runs) // 64 * 64)
+    n_columns = int(column.max(initial=-1)) + 1
+    for at in range(0, n_columns, width):
+        inside = (column >= at) & (column < at + width)
+        has = np.zeros((len(runs), min(width, -(-(n_columns - at) // 64) * 64)), bool)
+        has[owner[inside], column[inside] - at] = True
+        bits = np.packbits(has, axis=1).view(np.uint64)
+        step = max(1, (1 << 17) // bits.shape[1])
+        for k in range(0, len(i), step):
+            part = slice(k, k + step)
+            common[part] += np.bitwise_count(bits[i[part]] & bits[j[part]]).sum(axis=1, dtype=np.int64)
+    return common
+
+
 def _all_links(batches):
     """A spanning forest of all true links between different components of each cell.
 
-    Runs that several members share become columns of a 0/1 matrix, whose products with itself are
-    the sizes of all intersections. Columns are taken in blocks, so its size is bounded.
+    Pairs whose signatures agree too little for a link are left out before their sets are compared.
     """
     for t in _by_cell(batches):
-        ids, comps = t.column("set_id").to_pylist(), t.column("component").to_numpy()
+        ids, comps, blocks = (t.column(c).to_numpy() for c in ("set_id", "component", "block"))
         if (comps == comps[0]).all():
             continue
-        runs = [_runs(text) for text in t.column("text")]
+        s, two_blocks = _signatures(t), (blocks != blocks[0]).any()
+        pairs = []
+        for at in range(0, len(ids), 64):
+            rows = slice(at, at + 64)
+            likely = (_agreement(s, rows) >= SURE_AGREEMENT * len(s)) & (comps[rows, None] < comps)
+            if two_blocks:  # pairs within a block meet in the block's own cell
+                likely &= blocks[rows, None] != blocks
+            i, j = np.nonzero(likely)
+            pairs.append((i + at, j))
+        i, j = (np.concatenate(p) for p in zip(*pairs))
+        if not len(i):
+            continue
+        used, place = np.unique(np.concatenate([i, j]), return_inverse=True)
+        runs = [_runs(t.column("text")[int(k)]) for k in used]
+        common = _common_runs(runs, place[: len(i)], place[len(i) :])
         sizes = np.array([len(r) for r in runs])
-        owner = np.repeat(np.arange(len(runs)), sizes)
-        _, column, count = np.unique(np.concatenate(runs), return_inverse=True, return_counts=True)
-        shared = count[column] > 1
-        owner, column = owner[shared], (np.cumsum(count > 1) - 1)[column[shared]]
-        common = np.zeros((len(runs), len(runs)), np.float32)
-        width = max(256, (1 << 23) // len(runs))
-        for at in range(0, int(column.max(initial=-1)) + 1, width):
-            inside = (column >= at) & (column < at + width)
-            has = np.zeros((len(runs), width), np.float32)
-            has[owner[inside], column[inside] - at] = 1
-            common += has @ has.T
-        alike = (100 * common >= 75 * (sizes[:, None] + sizes - common)) & (comps[:, None] < comps)
+        alike = 100 * common >= 75 * (sizes[place[: len(i)]] + sizes[place[len(i) :]] - common)
         forest = Forest(comps.tolist())
-        links = [(ids[i], ids[j]) for i, j in zip(*np.nonzero(alike)) if forest.join(int(comps[i]), int(comps[j]))]
+        links = [(int(ids[a]), int(ids[b])) for a, b in zip(i[alike], j[alike]) if forest.join(int(comps[a]), int(comps[b]))]
         if links:
             yield _as_links(links)
 
@@ -208,7 +252,8 @@ def _best_links(members: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _other_links(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Every true link that still connects two components."""
-    cells = _cells(members).join(texts, "set_id").select("cell", "set_id", "component", "text")
+    cells = _cells(members, "block", "signature").join(texts, "set_id")
+    cells = cells.select("cell", "set_id", "component", "block", "signature", "text")
     return _sorted_cells(cells).mapInArrow(_all_links, "a long, b long")
 
 

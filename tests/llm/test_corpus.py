@@ -102,8 +102,12 @@ def edited(text: str, seed: int) -> str:
     return " ".join("new" + str(r.random()) if r.random() < 0.03 else w for w in text.split(" "))
 
 
-def test_near_duplicates(spark, monkeypatch):
+@pytest.mark.parametrize("last_pass_alone", [False, True])
+def test_near_duplicates(spark, monkeypatch, last_pass_alone):
+    """Also with every link left to the last pass, which otherwise finds only what the others miss."""
     monkeypatch.setattr(near_dedup, "CELL", 8)  # so that buckets are split into blocks
+    if last_pass_alone:
+        monkeypatch.setattr(near_dedup, "_best_links", lambda *_: spark.createDataFrame([], "a long, b long"))
     texts = TEXTS + [edited(BASE, s) for s in range(40)]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = near_dedup.near_duplicates(df).select("doc_id", "n_shingles", "component_id").collect()
