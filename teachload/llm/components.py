@@ -17,12 +17,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges needs no task of its own.
     """
     spark = edges.sparkSession
-    edges = stored(spark, edges.where("a <> b").distinct(), "component-edges")
+    edges = edges.where("a <> b")
     before = None
     while True:
         both = edges.union(edges.select("b", "a")).toDF("a", "b")
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b").distinct()
+        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b")
         down = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(down, "a").select(
             F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e")

@@ -117,7 +117,7 @@ def _likely_partners(batches):
             if len(x):
                 yield pa.RecordBatch.from_pydict({
                     "cell": np.full(len(x), t.column(0)[0].as_py()), "a": ids[x + i], "b": ids[partner[x]],
-                    "agree": agree[x, partner[x]].astype(np.int32),
+                    "agree": agree[x, partner[x]].astype(np.int32), "of_a": comps[x + i], "of_b": comps[partner[x]],
                 })
 
 
@@ -240,13 +240,13 @@ def _sorted_cells(rows: DataFrame) -> DataFrame:
 def _best_links(members: DataFrame, texts: DataFrame) -> DataFrame:
     """True links of sets to the most similar other set, which connect most of each group."""
     cells = _sorted_cells(_cells(members, "signature"))
-    pairs = cells.mapInArrow(_likely_partners, "cell long, a long, b long, agree int")
-    pairs = pairs.groupBy("a").agg(F.max(F.struct("agree", "b", "cell")).alias("p")).select("p.cell", "a", "p.b")
-    sides = pairs.select("cell", F.col("a").alias("set_id"), F.col("b").alias("partner")).union(
-        pairs.select("cell", "b", F.lit(None).cast("long"))
+    pairs = cells.mapInArrow(_likely_partners, "cell long, a long, b long, agree int, of_a long, of_b long")
+    pairs = pairs.groupBy("a").agg(F.max(F.struct("agree", "b", "cell", "of_a", "of_b")).alias("p")).select("a", "p.*")
+    sides = pairs.select("cell", F.col("a").alias("set_id"), F.col("of_a").alias("component"), F.col("b").alias("partner")).union(
+        pairs.select("cell", "b", "of_b", F.lit(None).cast("long"))
     )
-    sides = sides.groupBy("cell", "set_id").agg(F.collect_list("partner").alias("partners"))
-    sides = sides.join(texts, "set_id").join(members.select("set_id", "component").distinct(), "set_id")
+    sides = sides.groupBy("cell", "set_id").agg(F.first("component").alias("component"), F.collect_list("partner").alias("partners"))
+    sides = sides.join(texts, "set_id")
     return _sorted_cells(sides.select("cell", "set_id", "component", "partners", "text")).mapInArrow(_confirmed, "a long, b long")
 
 
