@@ -11,8 +11,11 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
+
 CUT = re.compile(r"(?<=\S) (?=\S)")
 WORD_CUT = re.compile(r"(?<=\S)(?=[ \n]\S)|(?<=\S\n)(?=\S)")
+SPACED_WORD = re.compile(r" \S+")
 
 
 def long_stretches(text: str, size: int = 1 << 16) -> list[str]:
@@ -43,25 +46,70 @@ def words(text: str) -> list[str]:
     return out[:-1]
 
 
+class WordIds:
+    """Token ids of independent stretches by a byte-level ``tokenizers.Tokenizer``.
+
+    A call of the tokenizer costs much more than a word in it, so words are encoded as one text and
+    their ids told apart by the number of bytes that each token stands for.
+    """
+
+    def __init__(self, tokenizer, width: int, at_once: int = 8192):
+        self.tokenizer, self.type, self.at_once = tokenizer, f"<u{width}", at_once
+        vocabulary = tokenizer.get_vocab(with_added_tokens=True)
+        self.n_bytes = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+        for token, i in vocabulary.items():  # one character for each byte
+            self.n_bytes[i] = len(token)
+        for i, token in tokenizer.get_added_tokens_decoder().items():
+            self.n_bytes[i] = len(token.content.encode())
+
+    def _alone(self, stretch: str) -> bytes:
+        return np.array(self.tokenizer.encode(stretch, add_special_tokens=False).ids, self.type).tobytes()
+
+    def _together(self, words: list[str]) -> list[bytes]:
+        text = "".join(words)
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.type)
+        token_ends = np.cumsum(self.n_bytes[ids])
+        word_ends = np.cumsum([len(w) for w in words] if text.isascii() else [len(w.encode()) for w in words])
+        last = np.searchsorted(token_ends, word_ends)
+        if last[-1] != len(ids) - 1 or (token_ends[last] != word_ends).any():
+            return list(map(self._alone, words))
+        data, ends = ids.tobytes(), ((last + 1) * ids.itemsize).tolist()
+        return [data[a:b] for a, b in zip([0, *ends], ends)]
+
+    def __call__(self, stretches: list[str]) -> list[bytes]:
+        """The ids of each stretch as little-endian integers of ``width`` bytes."""
+        spaced = [s for s in stretches if SPACED_WORD.fullmatch(s)]
+        found = {}
+        for i in range(0, len(spaced), self.at_once):
+            part = spaced[i : i + self.at_once]
+            found.update(zip(part, self._together(part)))
+        return [found[s] if s in found else self._alone(s) for s in stretches]
+
+
 class Memo:
     """Results of ``encode`` by stretch, within one Python worker.
 
-    ``encode`` maps a list of stretches to a list of results. The memory is bounded: it starts
-    anew after ``limit`` entries, and stretches over ``longest`` characters are never kept.
+    ``encode`` maps a list of stretches to a list of results. The memory is bounded: after
+    ``limit`` new entries those not used since the last time are forgotten. Stretches over
+    ``longest`` characters are never kept.
     """
 
-    def __init__(self, encode, limit: int = 600_000, longest: int = 64):
-        self.encode, self.limit, self.longest, self.known = encode, limit, longest, {}
+    def __init__(self, encode, limit: int = 400_000, longest: int = 64):
+        self.encode, self.limit, self.longest = encode, limit, longest
+        self.known, self.older = {}, {}
 
     def __call__(self, stretches: list[str]) -> list:
-        get = self.known.get
-        found = list(map(get, stretches))
-        if None not in found:
-            return found
-        missing = list(dict.fromkeys(s for s, r in zip(stretches, found) if r is None))
-        new = dict(zip(missing, self.encode(missing)))
-        found = [new[s] if r is None else r for s, r in zip(stretches, found)]
-        if len(self.known) + len(new) > self.limit:
-            self.known.clear()
-        self.known.update((s, r) for s, r in new.items() if len(s) <= self.longest)
+        unknown = set(stretches).difference(self.known)
+        if not unknown:
+            return list(map(self.known.get, stretches))
+        new = {s: self.older[s] for s in unknown if s in self.older}
+        missing = list(unknown.difference(new))
+        new.update(zip(missing, self.encode(missing)))
+        self.known.update(new)
+        found = list(map(self.known.get, stretches))
+        for s in new:
+            if len(s) > self.longest:
+                del self.known[s]
+        if len(self.known) > self.limit:
+            self.known, self.older = {}, self.known
         return found

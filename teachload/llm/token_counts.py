@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from teachload.llm.bpe import ship_file
 from teachload.llm.columns import fresh_name
-from teachload.llm.segments import Memo, words
+from teachload.llm.segments import Memo, WordIds, words
 from teachload.sources.storage import path_exists
 
 CACHE_SCHEMA = "tokenizer string, digest binary, n_tokens long"
@@ -57,7 +57,8 @@ def _counter(name: str):
     with open(path, encoding="utf-8") as f:
         settings = json.load(f)
     if separable(settings):
-        memo = Memo(count)
+        ids = WordIds(tok, width=4)
+        memo = Memo(lambda stretches: [len(i) // 4 for i in ids(stretches)])
         return lambda texts: [sum(memo(words(t))) if t else 0 for t in texts]
     return count
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from teachload.llm.bpe import ship_file
 from teachload.llm.elias_fano import EliasFano
-from teachload.llm.segments import Memo, words
+from teachload.llm.segments import Memo, WordIds, words
 from teachload.llm.token_counts import separable
 
 SEGMENT = (
@@ -40,14 +40,11 @@ def _encoder(name: str):
     tok.no_padding()
     width = 2 if tok.get_vocab_size() <= 1 << 16 else 4
 
-    def encode(texts):
-        return [np.array(e.ids, f"<u{width}").tobytes() for e in tok.encode_batch_fast(texts, add_special_tokens=False)]
-
     with open(path, encoding="utf-8") as f:
         settings = json.load(f)
     if not separable(settings):
-        return (lambda t: encode([t])[0]), width
-    memo = Memo(encode)
+        return (lambda t: np.array(tok.encode(t, add_special_tokens=False).ids, f"<u{width}").tobytes()), width
+    memo = Memo(WordIds(tok, width))
     return (lambda t: b"".join(memo(words(t))) if t else b""), width
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from teachload.llm import bpe, decontaminate, language, near_dedup, pii, quality, repeats, token_counts, token_store, warc
 from teachload.llm.components import connected_components
 from teachload.llm.elias_fano import EliasFano
-from teachload.llm.segments import long_stretches, words
+from teachload.llm.segments import Memo, WordIds, long_stretches, words
 from teachload.session import new_work_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -63,6 +63,17 @@ def test_stretches_encode_like_the_whole_text():
             assert [i for p in parts for i in tok.encode(p, add_special_tokens=False).ids] == tok.encode(t, add_special_tokens=False).ids
 
 
+def test_remembered_words_encode_like_the_whole_text():
+    from tokenizers import Tokenizer
+
+    tok = Tokenizer.from_file(JSON)
+    r = random.Random(6)
+    memo = Memo(WordIds(tok, width=4, at_once=7), limit=40, longest=6)
+    for _ in range(800):
+        t = "".join(r.choice(["a", "the", " ", " ", "longer word", "\n", "\t", "12", "'s", "é", "日本", "<|endoftext|>", "\x1c", "\x85"]) for _ in range(30))
+        assert np.frombuffer(b"".join(memo(words(t))), "<u4").tolist() == tok.encode(t, add_special_tokens=False).ids
+
+
 def test_token_counts_and_cache(spark, docs, empty):
     from tokenizers import Tokenizer
 
