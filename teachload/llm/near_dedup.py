@@ -242,9 +242,11 @@ def _best_links(members: DataFrame, texts: DataFrame) -> DataFrame:
     cells = _sorted_cells(_cells(members, "signature"))
     pairs = cells.mapInArrow(_likely_partners, "cell long, a long, b long, agree int, of_a long, of_b long")
     pairs = pairs.groupBy("a").agg(F.max(F.struct("agree", "b", "cell", "of_a", "of_b")).alias("p")).select("a", "p.*")
-    sides = pairs.select("cell", F.col("a").alias("set_id"), F.col("of_a").alias("component"), F.col("b").alias("partner")).union(
-        pairs.select("cell", "b", "of_b", F.lit(None).cast("long"))
+    side = lambda set_id, component, partner: F.struct(
+        F.col(set_id).alias("set_id"), F.col(component).alias("component"), partner.cast("long").alias("partner")
     )
+    both = F.array(side("a", "of_a", F.col("b")), side("b", "of_b", F.lit(None)))
+    sides = pairs.select("cell", F.explode(both).alias("side")).select("cell", "side.*")
     sides = sides.groupBy("cell", "set_id").agg(F.first("component").alias("component"), F.collect_list("partner").alias("partners"))
     sides = sides.join(texts, "set_id")
     return _sorted_cells(sides.select("cell", "set_id", "component", "partners", "text")).mapInArrow(_confirmed, "a long, b long")
