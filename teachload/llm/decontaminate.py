@@ -1,136 +1,110 @@
 """Finding benchmark passages in documents, also slightly edited ones.
 
-Texts are compared as sequences of words, A to Z as lower case. A random walk over a window copies
-words to a longer sequence and steps on or not by a random bit for each place and word (the CGK
-embedding); few edits between two windows then become few differing places. Samples of places are
-keys of hash tables, and windows that meet an item in any of them are verified by edit distance.
-
-A cheap test that loses nothing comes first: one edit destroys at most three of an item's word
-triples, so windows with fewer of them cannot match.
+Texts are compared as sequences of words, A to Z as lower case. An item that may differ by ``k``
+edits is cut into ``k`` + 1 pieces. Each edit changes at most one of them, so every match holds at
+least one piece unchanged, at most ``k`` words from its place. Texts are searched for the pieces by
+hash, and the surroundings of each one found are compared with the item by edit distance. No match
+is lost, wherever its edits lie.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from teachload.llm.word_hashes import mix, text_buffers, words_hashed
+from teachload.llm.word_hashes import text_buffers, words_hashed
 
 MIN_WORDS = 5
-WALKS, TABLES, SAMPLED = 4, 8, 4
-TRIPLE_BITS = 22
-SHARED = 4095
+LONGEST_PIECE = 10
+FILTER_BITS = 22
+STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
 def allowed_edits(n_words: int, share: float) -> int:
     return max(1, int(n_words * share)) if n_words >= 2 * MIN_WORDS else 0
 
 
-def embed(windows: np.ndarray, walk: int) -> np.ndarray:
-    """Random walks of equally long word windows (one per row) over twice their length."""
-    n, length = windows.shape
-    padded = np.hstack([windows, np.zeros((n, 1), np.uint64)])
-    at = np.zeros(n, np.int64)
-    out = np.empty((n, 2 * length), np.uint64)
-    rows = np.arange(n)
-    for step in range(2 * length):
-        word = padded[rows, at]
-        out[:, step] = word
-        bit = mix(word + np.uint64((walk << 32) + step + 1)) & np.uint64(1)
-        at = np.minimum(at + bit.astype(np.int64), length)
-    return out
-
+def nearest(item: np.ndarray, words: np.ndarray, limit: int) -> tuple[int, int, int] | None:
+    """(edits, first word, number of words) of the stretch of ``words`` that is nearest to ``item``.
 
-def edit_distance(item: np.ndarray, words: np.ndarray, limit: int) -> tuple[int, int]:
-    """Least edits between ``item`` and a start of ``words``, and how many words that start has."""
+    Among equally near ones the first and then the shortest counts. None if all need more than
+    ``limit`` edits.
+    """
+    edit = len(words) + 1  # the cost of an edit; the rest of a cost is the place where the stretch begins
     row = np.arange(len(words) + 1)
-    steps = np.arange(len(words) + 1)
+    steps = row * edit
     for word in item:
-        changed = np.concatenate([[row[0] + 1], np.minimum(row[:-1] + (words != word), row[1:] + 1)])
-        row = np.minimum.accumulate(changed - steps) + steps  # words put in cost one each
-        if row.min() > limit:
-            break
-    best = int(row.argmin())
-    return int(row[best]), best
+        changed = np.concatenate([[row[0] + edit], np.minimum(row[:-1] + edit * (words != word), row[1:] + edit)])
+        row = np.minimum.accumulate(changed - steps) + steps  # words put in cost one edit each
+        if row.min() >= edit * (limit + 1):
+            return None
+    end = int(row.argmin())
+    edits, first = divmod(int(row[end]), edit)
+    return edits, first, end - first
 
 
-def triples(words: np.ndarray) -> np.ndarray:
-    if len(words) < 3:
-        return np.zeros(0, np.uint64)
-    return mix(words[:-2] + mix(words[1:-1] + mix(words[2:]))) >> np.uint64(64 - TRIPLE_BITS)
+def runs(words: np.ndarray, longest: int):
+    """For each size up to ``longest``, the hashes of all runs of so many words."""
+    h = np.zeros(len(words) + 1, np.uint64)
+    for size in range(1, min(longest, len(words)) + 1):
+        h = h[:-1] * STEP + words[size - 1 :]
+        yield size, h
 
 
 class ItemIndex:
-    """Hash tables over benchmark items, grouped by their number of words."""
+    """The pieces of benchmark items by their hashes, apart for each number of words."""
 
     def __init__(self, items: list[tuple[int, str]], share: float):
-        grouped: dict[int, list] = {}
+        self.items = []
+        pieces: dict[int, list] = {}
         for item_id, text in items:
             words = words_hashed(np.frombuffer(text.encode(), np.uint8))
             if len(words) >= MIN_WORDS:
-                grouped.setdefault(len(words), []).append((item_id, words))
-        # For each word triple the number of its group, or ``SHARED`` if it belongs to several.
-        self.group_of = np.zeros(1 << TRIPLE_BITS, np.uint16)
-        self.groups = []
-        for number, (length, members) in enumerate(sorted(grouped.items()), 1):
-            own = np.unique(np.concatenate([triples(w) for _, w in members]))
-            self.group_of[own] = np.where(self.group_of[own] == 0, min(number, SHARED), SHARED)
-            edits = allowed_edits(length, share)
-            keys = self.keys(np.array([w for _, w in members]))
-            order = np.argsort(keys.ravel(), kind="stable")
-            owner = np.repeat(np.arange(len(members)), keys.shape[1])[order]
-            self.groups.append((length, edits, max(1, length - 2 - 3 * edits), members, keys.ravel()[order], owner))
-        self.least = min((g[2] for g in self.groups), default=math.inf)
-
-    @staticmethod
-    def keys(windows: np.ndarray) -> np.ndarray:
-        """Table keys of equally long windows: a few sampled places of each walk at a time."""
-        length = windows.shape[1]
-        out = []
-        for walk in range(WALKS):
-            walked = embed(windows, walk)
-            for table in range(TABLES):
-                places = np.random.default_rng([length, walk, table]).choice(2 * length, SAMPLED, replace=False)
-                key = np.full(len(windows), walk * TABLES + table, np.uint64)
-                for p in places:
-                    key = mix(key + walked[:, p])
-                out.append(key)
-        return np.stack(out, axis=1)
+                edits = allowed_edits(len(words), share)
+                place = np.arange(edits + 1) * (len(words) // (edits + 1))
+                size = min(len(words) // (edits + 1), LONGEST_PIECE)
+                *_, (_, hashes) = runs(words, size)
+                pieces.setdefault(size, []).append((hashes[place], np.full(edits + 1, len(self.items)), place))
+                self.items.append((item_id, words, edits))
+        self.known = np.zeros(1 << FILTER_BITS, bool)
+        self.pieces = {}
+        for size, found in pieces.items():
+            keys, owner, place = (np.concatenate(x) for x in zip(*found))
+            order = np.argsort(keys)
+            self.pieces[size] = keys[order], owner[order], place[order]
+            self.known[keys >> np.uint64(64 - FILTER_BITS)] = True
+
+    def begins(self, words: np.ndarray) -> np.ndarray:
+        """Sorted rows (item, where it would begin in the text), one for each piece found."""
+        out = [np.zeros((0, 2), np.int64)]
+        for size, hashes in runs(words, max(self.pieces, default=0)):
+            if size in self.pieces:
+                keys, owner, place = self.pieces[size]
+                at = np.flatnonzero(self.known[hashes >> np.uint64(64 - FILTER_BITS)])
+                low, high = np.searchsorted(keys, hashes[at], "left"), np.searchsorted(keys, hashes[at], "right")
+                n = high - low
+                piece = np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n)
+                out.append(np.stack([owner[piece], np.repeat(at, n) - place[piece]], axis=1))
+        return np.unique(np.concatenate(out), axis=0) if len(out) > 1 and any(map(len, out)) else out[0]
 
     def find(self, words: np.ndarray) -> list[tuple[int, int, int, int]]:
         """(item_id, first word, number of words, edits) of the best match of each item in a text."""
-        n = len(words)
-        group_at = self.group_of[triples(words)]
-        if np.count_nonzero(group_at) < self.least:
-            return []
-        count = np.bincount(group_at, minlength=SHARED + 1)
+        begins = self.begins(words)
         out = []
-        for number, (length, edits, needed, members, keys, owner) in enumerate(self.groups, 1):
-            if count[min(number, SHARED)] + count[SHARED] < needed:
-                continue
-            hits = np.concatenate([[0], np.cumsum((group_at == number) | (group_at == SHARED))])
-            start = np.arange(len(hits) - 1)
-            near = start[hits[np.minimum(start + length - 2, len(hits) - 1)] - hits[start] >= needed]
-            near = near[near + length - edits <= n]
-            padded = np.concatenate([words, np.zeros(length, np.uint64)])
-            found: dict[int, tuple[int, int, int]] = {}
-            for i in range(0, len(near), 4096):
-                part = near[i : i + 4096]
-                window_keys = self.keys(padded[part[:, None] + np.arange(length)])
-                lo, hi = np.searchsorted(keys, window_keys, "left"), np.searchsorted(keys, window_keys, "right")
-                w, t = np.nonzero(hi > lo)
-                pairs = {(int(part[a]), int(o)) for a, b in zip(w, t) for o in owner[lo[a, b] : hi[a, b]]}
-                for at, o in sorted(pairs):
-                    if o in found and found[o][0] == 0:
-                        continue
-                    distance, size = edit_distance(members[o][1], words[at : at + length + edits], edits)
-                    if distance <= edits and (o not in found or distance < found[o][0]):
-                        found[o] = (distance, at, size)
-            out += [(members[o][0], at, size, distance) for o, (distance, at, size) in found.items()]
+        for rows in np.split(begins, np.flatnonzero(np.diff(begins[:, 0])) + 1) if len(begins) else []:
+            item_id, item, edits = self.items[rows[0, 0]]
+            best = None
+            for near in np.split(rows[:, 1], np.flatnonzero(np.diff(rows[:, 1]) > 2 * edits) + 1):
+                start = max(0, int(near[0]) - edits)
+                match = nearest(item, words[start : int(near[-1]) + len(item) + 2 * edits], edits)
+                if match and (best is None or match[0] < best[0]):
+                    best = match[0], start + match[1], match[2]
+                    if best[0] == 0:
+                        break
+            if best:
+                out.append((item_id, best[1], best[2], best[0]))
         return sorted(out)
 
 

@@ -19,6 +19,7 @@ from teachload.llm import bpe, decontaminate, language, near_dedup, pii, quality
 from teachload.llm.components import connected_components
 from teachload.llm.elias_fano import EliasFano
 from teachload.llm.segments import Memo, WordIds, long_stretches, words
+from teachload.llm.word_hashes import words_hashed
 from teachload.session import new_work_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -166,6 +167,37 @@ def test_benchmark_items(spark, docs, empty):
     assert decontaminate.find_items(df, bench.where("false")).where("size(benchmark_items) > 0").count() == 0
 
 
+def plain_match(item: list[str], text: list[str]) -> tuple[int, int, int]:
+    """(edits, first word, number of words) of the nearest stretch, by edit distance from every word on."""
+    best = (len(item), 0, 0)
+    for first in range(len(text)):
+        row = list(range(len(text) - first + 1))
+        for i, word in enumerate(item, 1):
+            last, row = row, [i]
+            for j, other in enumerate(text[first:], 1):
+                row.append(min(last[j - 1] + (word != other), last[j] + 1, row[j - 1] + 1))
+        best = min(best, (min(row), first, row.index(min(row))))
+    return best
+
+
+@pytest.mark.parametrize("length", [10, 20, 30, 40, 50, 59])
+def test_edited_items_are_all_found(length):
+    """As many edits as allowed: a phrase dropped or put in near the start, or words changed anywhere."""
+    limit = decontaminate.allowed_edits(length, 0.1)
+    for seed in range(12):
+        item = prose(1000 * length + seed, length).split()
+        place, changed = length // 10, set(random.Random(seed).sample(range(length), limit))
+        for edited in (
+            item[:place] + item[place + limit :],
+            item[:place] + prose(seed, limit).split() + item[place:],
+            [w + "x" if i in changed else w for i, w in enumerate(item)],
+        ):
+            text = prose(seed + 50, 8).split() + edited + prose(seed + 90, 8).split()
+            found = decontaminate.ItemIndex([(7, " ".join(item))], 0.1).find(words_hashed(np.frombuffer(" ".join(text).encode(), np.uint8)))
+            edits, first, n_words = plain_match(item, text)
+            assert edits <= limit and found == [(7, first, n_words, edits)]
+
+
 def luhn(digits: str) -> bool:
     return sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
 
