@@ -9,11 +9,16 @@ is lost, wherever its edits lie.
 
 from __future__ import annotations
 
+import functools
+import itertools
+
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from teachload.llm.columns import fresh_name, stored
 from teachload.llm.word_hashes import text_buffers, words_hashed
 
 MIN_WORDS = 5
@@ -123,28 +128,44 @@ def find_items(
     listed once per text, at its best place. Null and empty texts contain nothing. Every row comes
     back once; a column named as ``into`` is replaced.
 
-    The benchmark is the query set: it reaches the executors in blocks of ``block`` items, one pass
-    over the texts for all of them.
+    The benchmark is the query set: it reaches the executors in blocks of ``block`` items. One block
+    is searched for when the result is computed. Several take a pass over the texts each, at once
+    and one after another, so that neither driver nor executors hold more than one index.
     """
     spark = df.sparkSession
     items = benchmark.select(F.col(item_id_col).cast("long").alias("i"), F.col(item_text_col).alias("t")).where("t is not null")
-    blocks, held = [], []
-    for r in items.toLocalIterator():
-        held.append((r.i, r.t))
-        if len(held) == block:
-            blocks.append(spark.sparkContext.broadcast(ItemIndex(held, share)))
-            held = []
-    if held or not blocks:
-        blocks.append(spark.sparkContext.broadcast(ItemIndex(held, share)))
+    rows = items.toLocalIterator()
+    held = list(itertools.islice(rows, block))
+    text, digest, parts = df[text_col], F.sha2(df[text_col].cast("binary"), 256), []
+    while held:
+        following = list(itertools.islice(rows, block))
+        if not parts and not following:
+            break
+        index = spark.sparkContext.broadcast(ItemIndex(held, share))
+        found = df.select(digest.alias("digest"), _matches(index)(text).alias("found")).where("size(found) > 0")
+        parts.append(stored(spark, found.dropDuplicates(["digest"]), "benchmark-items"))
+        index.destroy()
+        held = following
+    if not parts:
+        return df.withColumn(into, _matches(spark.sparkContext.broadcast(ItemIndex(held, share)))(text))
+
+    key, found = fresh_name(df, "text_digest"), fresh_name(df, "found_items")
+    every = functools.reduce(DataFrame.union, parts).groupBy(F.col("digest").alias(key))
+    every = every.agg(F.sort_array(F.flatten(F.collect_list("found"))).alias(found))
+    out = df.withColumn(key, digest).join(every, key, "left")
+    return out.withColumn(into, F.coalesce(found, F.array().cast(MATCHES))).select(*df.withColumn(into, F.lit(0)).columns)
+
+
+def _matches(index: Broadcast):
+    """A function from texts to the items of ``index`` that they contain."""
 
     def matches(texts: pa.Array) -> pa.Array:
         data, at = text_buffers(texts)
         out = []
         for a, b in zip(at, at[1:]):
-            words = words_hashed(data[a:b])
-            found = [m for index in blocks for m in index.value.find(words)]
+            found = index.value.find(words_hashed(data[a:b]))
             out.append([dict(zip(("item_id", "first_word", "n_words", "edits"), m)) for m in found])
         fields = [("item_id", pa.int64()), ("first_word", pa.int32()), ("n_words", pa.int32()), ("edits", pa.int32())]
         return pa.array(out, pa.list_(pa.struct(fields)))
 
-    return df.withColumn(into, F.arrow_udf(matches, MATCHES).asNondeterministic()(df[text_col]))
+    return F.arrow_udf(matches, MATCHES).asNondeterministic()

@@ -167,6 +167,25 @@ def test_benchmark_items(spark, docs, empty):
     assert decontaminate.find_items(df, bench.where("false")).where("size(benchmark_items) > 0").count() == 0
 
 
+def test_one_benchmark_block_is_held_at_a_time(spark, docs, monkeypatch):
+    bench = spark.createDataFrame([(i, prose(1, 120)[9 * i :][:200]) for i in range(5)], "item_id long, text string")
+    whole = decontaminate.find_items(docs, bench)
+    held, most, send = set(), [], spark.sparkContext.broadcast
+
+    def broadcast(value):
+        sent = send(value)
+        held.add(sent)
+        most.append(len(held))
+        destroy = sent.destroy
+        sent.destroy = lambda *a: (held.discard(sent), destroy(*a))
+        return sent
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", broadcast)
+    parts = decontaminate.find_items(docs, bench, block=2)
+    assert most == [1, 1, 1] and parts.columns == whole.columns
+    assert sorted(map(str, parts.collect())) == sorted(map(str, whole.collect()))
+
+
 def plain_match(item: list[str], text: list[str]) -> tuple[int, int, int]:
     """(edits, first word, number of words) of the nearest stretch, by edit distance from every word on."""
     best = (len(item), 0, 0)
