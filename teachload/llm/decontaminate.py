@@ -1,7 +1,7 @@
 """Finding benchmark passages in documents, also slightly edited ones.
 
-Texts are compared as sequences of words, A to Z as lower case. An item that may differ by ``k``
-edits is cut into ``k`` + 1 pieces. Each edit changes at most one of them, so every match holds at
+Texts are compared as sequences of words, A to Z as lower case and without the punctuation around
+them. An item that may differ by ``k`` edits is cut into ``k`` + 1 pieces. Each edit changes at most one of them, so every match holds at
 least one piece unchanged, at most ``k`` words from its place. Texts are searched for the pieces by
 hash, and the surroundings of each one found are compared with the item by edit distance. No match
 is lost, wherever its edits lie.
@@ -19,16 +19,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from teachload.llm.columns import fresh_name, stored
-from teachload.llm.word_hashes import text_buffers, words_hashed
+from teachload.llm.word_hashes import bare_word_bounds, text_buffers, words_hashed
 
-MIN_WORDS = 5
+EDITED_FROM = 10  # words; shorter items must match exactly
 LONGEST_PIECE = 10
 FILTER_BITS = 22
 STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
+def item_words(data: np.ndarray) -> np.ndarray:
+    return words_hashed(data, bounds=bare_word_bounds)
+
+
 def allowed_edits(n_words: int, share: float) -> int:
-    return max(1, int(n_words * share)) if n_words >= 2 * MIN_WORDS else 0
+    return max(1, int(n_words * share)) if n_words >= EDITED_FROM else 0
 
 
 def nearest(item: np.ndarray, words: np.ndarray, limit: int) -> tuple[int, int, int] | None:
@@ -65,8 +69,8 @@ class ItemIndex:
         self.items = []
         pieces: dict[int, list] = {}
         for item_id, text in items:
-            words = words_hashed(np.frombuffer(text.encode(), np.uint8))
-            if len(words) >= MIN_WORDS:
+            words = item_words(np.frombuffer(text.encode(), np.uint8))
+            if len(words):
                 edits = allowed_edits(len(words), share)
                 place = np.arange(edits + 1) * (len(words) // (edits + 1))
                 size = min(len(words) // (edits + 1), LONGEST_PIECE)
@@ -124,8 +128,9 @@ def find_items(
 
     An item counts as contained if a stretch of the text differs from it by at most ``share`` of
     its words (at least one edit for items of ten words or more; shorter ones must match exactly).
-    Items of fewer than five words, and null ones, tell nothing and are left out. Each item is
-    listed once per text, at its best place. Null and empty texts contain nothing. Every row comes
+    Punctuation at the edges of words is ignored. Items without words, and null ones, are left out;
+    short ones are searched like all others, so leave answers such as "yes" out of ``benchmark`` if
+    they should not count. Each item is listed once per text, at its best place. Null and empty texts contain nothing. Every row comes
     back once; a column named as ``into`` is replaced.
 
     The benchmark is the query set: it reaches the executors in blocks of ``block`` items. One block
@@ -163,7 +168,7 @@ def _matches(index: Broadcast):
         data, at = text_buffers(texts)
         out = []
         for a, b in zip(at, at[1:]):
-            found = index.value.find(words_hashed(data[a:b]))
+            found = index.value.find(item_words(data[a:b]))
             out.append([dict(zip(("item_id", "first_word", "n_words", "edits"), m)) for m in found])
         fields = [("item_id", pa.int64()), ("first_word", pa.int32()), ("n_words", pa.int32()), ("edits", pa.int32())]
         return pa.array(out, pa.list_(pa.struct(fields)))

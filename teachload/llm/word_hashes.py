@@ -13,6 +13,7 @@ _random = np.random.default_rng(20240229)
 BYTE = _random.integers(1, 1 << 63, 256, dtype=np.uint64)
 LOWER = BYTE.copy()
 LOWER[65:91] = LOWER[97:123]  # A to Z as a to z
+MARKS = np.isin(np.arange(256), list(b"!\"'()*,.:;?[]_`{}"))
 _BASE = 0x9E3779B97F4A7C15
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 BLOCK = 1 << 21
@@ -67,12 +68,32 @@ def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def words_hashed(data: np.ndarray, table: np.ndarray = LOWER) -> np.ndarray:
+def punctuation(data: np.ndarray) -> np.ndarray:
+    """Which bytes belong to quote marks, brackets, dashes or marks that end or part sentences."""
+    marks = MARKS[data]
+    two = np.flatnonzero((data[:-1] == 0xC2) & np.isin(data[1:], [0xA1, 0xAB, 0xBB, 0xBF]))  # ¡ « » ¿
+    three = np.flatnonzero((data[:-2] == 0xE2) & (data[1:-1] == 0x80) & (data[2:] >= 0x90) & (data[2:] <= 0xA7))  # U+2010 to U+2027
+    for at, size in ((two, 2), (three, 3)):
+        for k in range(size):
+            marks[at + k] = True
+    return marks
+
+
+def bare_word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Word bounds without the punctuation at both ends; words of punctuation alone stay whole."""
+    start, end = word_bounds(data)
+    plain = np.concatenate([[0], np.cumsum(~punctuation(data))])  # other bytes before each place
+    at = np.flatnonzero(np.diff(plain))
+    some = plain[end] > plain[start]
+    start[some], end[some] = at[plain[start[some]]], at[plain[end[some]] - 1] + 1
+    return start, end
+
+
+def words_hashed(data: np.ndarray, table: np.ndarray = LOWER, bounds=word_bounds) -> np.ndarray:
     """A hash for each word of one text, in order. Very long texts are handled in blocks."""
+    start, end = bounds(data)
     if len(data) <= BLOCK:
-        start, end = word_bounds(data)
         return Hasher(data, table)(start, end)
-    start, end = word_bounds(data)
     out = np.empty(len(start), np.uint64)
     i = 0
     while i < len(start):

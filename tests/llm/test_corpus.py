@@ -167,6 +167,15 @@ def test_benchmark_items(spark, docs, empty):
     assert decontaminate.find_items(df, bench.where("false")).where("size(benchmark_items) > 0").count() == 0
 
 
+def test_short_and_quoted_items_are_found(spark):
+    items = [(1, "red kite"), (2, "Seven kites fly over the hill."), (3, "..."), (4, " "), (5, "c++ code")]
+    texts = [(1, "A RED kite!"), (2, "He said: “seven kites fly, over the (hill)” ..."), (3, "«c++» code, c code"), (4, "red, blue kite"), (5, "?")]
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    found = decontaminate.find_items(spark.createDataFrame(texts, "doc_id long, text string"), bench)
+    got = {r.doc_id: [tuple(m) for m in r.benchmark_items] for r in found.collect()}
+    assert got == {1: [(1, 1, 2, 0)], 2: [(2, 2, 6, 0), (3, 8, 1, 0)], 3: [(5, 0, 2, 0)], 4: [], 5: []}
+
+
 def test_one_benchmark_block_is_held_at_a_time(spark, docs, monkeypatch):
     bench = spark.createDataFrame([(i, prose(1, 120)[9 * i :][:200]) for i in range(5)], "item_id long, text string")
     whole = decontaminate.find_items(docs, bench)
