@@ -23,11 +23,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
+    """One document of each group of near duplicates: one with the smallest id."""
     ship_package(spark.sparkContext)
-    size, group = fresh_name(docs, "n_shingles"), fresh_name(docs, "component_id")
-    found = near_dedup.near_duplicates(docs, size_into=size, into=group)
-    return found.where(F.col("doc_id").eqNullSafe(F.col(group))).drop(size, group)
+    size, group, first = (fresh_name(docs, c) for c in ("n_shingles", "component_id", "first_of_group"))
+    found = near_dedup.near_duplicates(docs, size_into=size, into=group, first_into=first)
+    return found.where(first).drop(size, group, first)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from teachload.llm.columns import fresh_name, stored
@@ -261,6 +261,7 @@ def _other_links(members: DataFrame, texts: DataFrame) -> DataFrame:
 
 def near_duplicates(
     df: DataFrame, id_col: str = "doc_id", text_col: str = "text", size_into: str = "n_shingles", into: str = "component_id",
+    first_into: str | None = None,
 ) -> DataFrame:
     """``df`` with the number of distinct word runs and the smallest id among all near duplicates.
 
@@ -268,7 +269,10 @@ def near_duplicates(
     if a chain of such texts connects them. A to Z count as lower case; a text of fewer than five
     words is one run. Texts without words, nulls included, have no runs and are linked with
     nothing. Every row comes back once; rows with equal texts always share a component, whose id is
-    null only if all its ids are. Columns with the two new names are replaced.
+    null only if all its ids are. Columns with the new names are replaced.
+
+    ``first_into`` names a column that is true for exactly one row of each component: one with the
+    smallest id, null counting as larger than any other. Rows without words are components of their own.
     """
     spark = df.sparkSession
     doc_id, text = df[id_col].cast("long"), df[text_col]
@@ -305,11 +309,19 @@ def near_duplicates(
     classes = sets.select("set_id", "least_id").join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
     classes = classes.withColumn("component", F.coalesce("component", "set_id"))
     least = classes.groupBy("component").agg(F.min("least_id").alias("id"))
-    ids = classes.join(least, "component").select("set_id", "id")
-    result = rows.select("doc_id", "row", "n", "set_id").join(ids, "set_id", "left")
-    result = result.groupBy("row").agg(
+    ids = classes.join(least, "component").select("set_id", "id", "component")
+    labelled = rows.select("doc_id", "row", "n", "set_id").join(ids, "set_id", "left")
+    result = labelled.groupBy("row").agg(
         F.first("n").alias(size_into), F.first(F.when(F.col("n") > 0, F.col("id")).otherwise(F.col("doc_id"))).alias(into)
     )
+    if first_into:
+        order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+        firsts = labelled.where("n > 0").groupBy("component").agg(F.min(order)["row"].alias("row"))
+        result = result.join(firsts.select("row", F.lit(True).alias(first_into)), "row", "left")
     key = fresh_name(df, "row_key")
-    out = df.drop(size_into, into).withColumn(key, F.xxhash64(F.col(id_col).cast("long"), F.col(text_col)))
-    return out.join(result.withColumnRenamed("row", key), key).drop(key)
+    out = df.drop(size_into, into, *filter(None, [first_into])).withColumn(key, F.xxhash64(F.col(id_col).cast("long"), F.col(text_col)))
+    out = out.join(result.withColumnRenamed("row", key), key)
+    if first_into:  # rows with equal ids and texts share a key, by which the join has already dealt them
+        copy = F.row_number().over(Window.partitionBy(key).orderBy(key))
+        out = out.withColumn(first_into, (F.col(size_into) == 0) | (F.col(first_into).isNotNull() & (copy == 1)))
+    return out.drop(key)

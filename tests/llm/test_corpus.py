@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from teachload.llm import bpe, decontaminate, language, near_dedup, pii, quality, repeats, token_counts, token_store, warc
 from teachload.llm.components import connected_components
 from teachload.llm.elias_fano import EliasFano
@@ -127,6 +128,17 @@ def test_near_duplicates(spark, monkeypatch, last_pass_alone):
     assert near_dedup.near_duplicates(df.where("false")).count() == 0
 
 
+def test_one_row_of_each_group_is_kept(spark):
+    """Also with repeated rows, an id shared by different texts, and groups without any id."""
+    a, b, c, d = (prose(s, 60) for s in range(70, 74))
+    rows = [(3, a), (3, a), (3, a + " end"), (5, a), (None, a), (3, b), (3, b), (None, c), (None, c), (None, c + " end"), (None, d), (8, ""), (9, None)]
+    df = spark.createDataFrame([(*r, i) for i, r in enumerate(rows)], "doc_id long, text string, place int")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, df, "")
+    assert kept.columns == df.columns
+    got = Counter((r.doc_id, (r.text or "").removesuffix(" end")) for r in kept.collect())
+    assert got == Counter([(3, a), (3, b), (None, c), (None, d), (8, ""), (9, "")])
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, 50), (50, 70), (7, 7)]
     got = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
