@@ -132,3 +132,22 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     return docs.join(offsets, ["part", "segment"]).select(
         "doc_id", (F.col("start") + F.col("offset")).alias("start"), "n_tokens", "ids_crc32"
     )
+
+
+def _selected(batches):
+    """The token ids of the listed places of each segment, with only their own boundaries decoded."""
+    for batch in batches:
+        for s in batch.to_pylist():
+            end = EliasFano(s["n_docs"], s["low_bits"], s["ends_low"], s["ends_high"]).selector()
+            ids = np.frombuffer(s["ids"], f"<u{s['id_bytes']}")
+            for i in s["places"]:
+                found = ids[end(i - 1) if i else 0 : end(i)].astype(np.int32)
+                yield pa.RecordBatch.from_pydict({"token_ids": pa.array([found], pa.list_(pa.int32()))})
+
+
+def read_tokens(spark: SparkSession, path: str, doc_id: int | None) -> DataFrame:
+    """The token ids of each document stored under ``doc_id``, end id included, as ``token_ids``."""
+    place = F.transform("doc_ids", lambda d, i: F.when(d.eqNullSafe(F.lit(doc_id).cast("long")), i))
+    segments = spark.read.parquet(path).withColumn("places", F.array_compact(place)).where(F.size("places") > 0)
+    wanted = segments.select("places", "n_docs", "id_bytes", "ids", "low_bits", "ends_low", "ends_high")
+    return wanted.mapInArrow(_selected, "token_ids array<int>")

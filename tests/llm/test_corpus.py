@@ -323,6 +323,9 @@ def test_token_store(spark, docs, empty):
     assert [r.doc_id for r in rows] == sorted((r.doc_id for r in docs.collect()), key=lambda i: -1 if i is None else i)
     lengths = Counter((r.doc_id, len(tok.encode(r.text or "", add_special_tokens=False)) + 1) for r in docs.collect())
     assert Counter((r.doc_id, r.n_tokens) for r in rows) == lengths
+    for doc_id in (None, 0, 4, 16, 999):
+        plain = [tok.encode(r.text or "", add_special_tokens=False).ids + [0] for r in docs.collect() if r.doc_id == doc_id]
+        assert sorted(r.token_ids for r in token_store.read_tokens(spark, path, doc_id).collect()) == sorted(plain)
     none = new_work_dir(spark, "store")
     token_store.write_tokens(empty, none, JSON)
     assert token_store.read_documents(spark, none).count() == 0
