@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from teachload.llm import (
-    bpe, decontaminate, language, near_dedup, pii, quality, repeats, token_counts, token_store, warc,
+    bpe, decontaminate, fill_in_middle, language, near_dedup, pii, quality, repeats, token_counts, token_store, toxicity,
+    vector_codes, warc,
 )
-from teachload.llm.columns import ship_package
+from teachload.llm.columns import ship_package, stored
 from teachload.session import checkpoint_root, new_work_dir
 from teachload.sources.tables import table_path
 
@@ -124,3 +125,38 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     found = decontaminate.find_items(docs, _table(spark, tables_dir, "benchmark"))
     return found.select("doc_id", F.explode("benchmark_items").alias("m")).select("doc_id", "m.*")
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from two thirds of the labelled ones."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    learned_from = lambda df: df.where(~held_out)
+    model = toxicity.fit(learned_from(docs), learned_from(_table(spark, tables_dir, "labels")))
+    score = F.col("score")
+    return docs.select("doc_id", held_out.alias("held_out"), toxicity.score(F.col("text"), model).alias("score")).select(
+        "doc_id", "held_out", "score", F.when(score >= toxicity.TOXIC_AT, 1).otherwise(0).alias("predicted")
+    )
+
+
+def document_fill_in_middle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, and restored from that again."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    text, form = F.col("fim.text"), F.col("fim.form")
+    return fill_in_middle.rearrange(docs).select(
+        "doc_id", "fim.n", "fim.form", "fim.prefix_chars", "fim.middle_chars",
+        F.sha2(text, 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(text, form), 256).alias("restored_sha256"),
+    )
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The short code of every embedding, its error, and the error summed over its label."""
+    vectors = _table(spark, tables_dir, "embeddings").select("vec_id", "embedding", "label")
+    books = vector_codes.fit(vectors)
+    coded = vectors.select("vec_id", "label", vector_codes.encode(F.col("embedding"), books).alias("c")).where("c is not null")
+    coded = stored(spark, coded.select("vec_id", "label", "c.code", "c.error"), "vector-codes")
+    by_label = coded.groupBy(F.col("label").alias("l")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("l"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(books.digest() if books else None).alias("codebooks_sha256")
+    )
