@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,21 @@ from teachload.llm.segments import long_stretches
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+# White space as the split pattern knows it. The pattern overflows the stack on very long runs, but
+# always takes such a run as one piece, without its last character if a word or sign follows.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
+
+def token_ids(encoding, text: str) -> list[int]:
+    """The ids of a text, very long runs of white space included."""
+    out, at = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        out += encoding.encode_ordinary(text[at : run.start()]) + encoding._encode_single_piece(text[run.start() : end])
+        at = end
+    return out + encoding.encode_ordinary(text[at:])
+
+
 @functools.lru_cache(maxsize=2)
 def _encoding(name: str, pattern: str):
     import tiktoken
@@ -46,7 +62,7 @@ def encode(spark: SparkSession, text: Column, ranks_path: str, pattern: str = SP
         enc = _encoding(name, pattern)
         out = []
         for t in texts:
-            parts = [np.array(enc.encode_ordinary(s), "<u4") for s in long_stretches(t.as_py() or "")]
+            parts = [np.array(token_ids(enc, s), "<u4") for s in long_stretches(t.as_py() or "")]
             out.append(np.concatenate(parts).tobytes())
         return pa.array(out, pa.binary())
 

@@ -96,11 +96,11 @@ class LanguageModel:
         return lang, float(score * (votes[lang] / (len(votes) - 1) if len(votes) > 1 else 1.0))
 
 
-def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = 400) -> LanguageModel:
+def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = 400) -> LanguageModel | None:
     """Fit on at most ``per_language`` rows of each language, chosen by a hash of the text.
 
     Rows without a language or without text are not used. Only feature vectors of fixed size reach
-    the driver. With no labelled rows at all there is nothing to learn, which is an error.
+    the driver. With no labelled rows at all there is nothing to learn and the result is None.
     """
 
     @F.arrow_udf("array<float>")
@@ -115,15 +115,20 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per
     sample = rows.withColumn("h", F.xxhash64("text")).join(chosen, ["lang", "h"]).dropDuplicates(["lang", "h"])
     found = sample.select("lang", "h", vectors("text").alias("v")).toArrow().sort_by([("lang", "ascending"), ("h", "ascending")])
     if not found.num_rows:
-        raise ValueError("no labelled texts to learn languages from")
+        return None
     x = found["v"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(found.num_rows, -1)
     return LanguageModel(x.astype(float), found["lang"].to_pylist())
 
 
-def predict(text: Column, model: LanguageModel) -> Column:
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter; numerals such as \u00bd and \u2167 are none."""
+    return any(m[0].isalpha() for m in LETTER.finditer(text))
+
+
+def predict(text: Column, model: LanguageModel | None) -> Column:
     """A struct of ``lang`` and ``score`` for each whole text.
 
-    Null, empty and letterless texts give ``und`` with score 0.
+    Null, empty and letterless texts give ``und`` with score 0, and so does every text without a model.
     """
 
     @F.arrow_udf("struct<lang:string,score:double>")
@@ -131,7 +136,7 @@ def predict(text: Column, model: LanguageModel) -> Column:
         data, at = text_buffers(texts)
         langs, scores = [], []
         for t, a, b in zip(texts, at, at[1:]):
-            if not LETTER.search(t.as_py() or ""):
+            if model is None or not has_letter(t.as_py() or ""):
                 lang, score = "und", 0.0
             else:
                 lang, score = model.predict(features(data[a:b]))

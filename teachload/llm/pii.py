@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from teachload.llm.columns import let
 
+BLOCK = 128
 SPAN = "array<struct<start:int,rank:int,end:int,kind:string,score:double>>"
 CONTEXT_BEFORE, CONTEXT_AFTER = 40, 20
 
@@ -87,6 +88,28 @@ ADDED_KINDS = (
 BASE_NAMES = [k.name for k in BASE_KINDS]
 
 
+def _in_blocks(n: Column, begin: Column, step, found_type: str) -> Column:
+    """The struct (at, found) after ``step`` was applied to 0 up to ``n`` - 1, for ``n`` above 0.
+
+    ``step`` adds to the end of ``found``, which copies it. Blocks keep the copied arrays short, so
+    the time grows about in proportion to ``n``.
+    """
+
+    def block(acc, first):
+        numbers = F.sequence(first, F.least(first + BLOCK - 1, n - 1))
+        start = F.struct(acc["at"].alias("at"), F.array().cast(found_type).alias("found"))
+        return let(
+            F.aggregate(numbers, start, step),
+            lambda x: F.struct(x["at"].alias("at"), F.concat(acc["found"], F.array(x["found"])).alias("found")),
+        )
+
+    start = F.struct(begin.alias("at"), F.array().cast(f"array<{found_type}>").alias("found"))
+    return F.aggregate(
+        F.sequence(F.lit(0), n - 1, F.lit(BLOCK)), start, block,
+        lambda acc: F.struct(acc["at"].alias("at"), F.flatten(acc["found"]).alias("found")),
+    )
+
+
 def _spans(text: Column, kind: Kind, rank: int) -> Column:
     """Spans of one kind: matches and the text between them come in turn, so lengths add up."""
     none = F.array().cast(SPAN)
@@ -107,8 +130,7 @@ def _spans(text: Column, kind: Kind, rank: int) -> Column:
 
             return let(start, extended)
 
-        begin = F.struct(F.lit(0).alias("at"), none.alias("found"))
-        return F.aggregate(F.sequence(F.lit(0), F.size(matches) - 1), begin, step, lambda acc: acc["found"])
+        return _in_blocks(F.size(matches), F.lit(0), step, SPAN)["found"]
 
     pattern = F.lit(kind.pattern)
     found = let(
@@ -144,14 +166,31 @@ def redacted(text: Column, spans: Column) -> Column:
     ``spans`` must be a stored column, in order of start. A null text stays null.
     """
 
-    def step(acc, s):
-        gap = F.substring(text, acc["at"] + 1, F.greatest(s["start"] - acc["at"], F.lit(0)))
-        mark = F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))
+    marks = "array<struct<from:int,to:int,kind:string>>"
+
+    def step(acc, i):
+        s = spans[i]
+        mark = F.struct(acc["at"].alias("from"), s["start"].alias("to"), s["kind"].alias("kind"))
         return F.struct(
             F.greatest(acc["at"], s["end"]).alias("at"),
-            F.when(s["start"] < acc["at"], acc["out"]).otherwise(F.concat(acc["out"], gap, mark)).alias("out"),
+            F.when(s["start"] < acc["at"], acc["found"]).otherwise(F.concat(acc["found"], F.array(mark).cast(marks))).alias("found"),
         )
 
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    rebuilt = F.aggregate(spans, begin, step, lambda acc: F.concat(acc["out"], F.substr(text, acc["at"] + 1)))
-    return F.when(F.size(spans) > 0, rebuilt).otherwise(text)
+    def rebuilt(m: Column) -> Column:
+        """The stretches before each mark, cut out of blocks of the text, since a cut reads up to its place."""
+
+        def block(first):
+            part = F.slice(m["found"], first + 1, F.lit(BLOCK))
+
+            def cut(p: Column) -> Column:
+                begin = p[0]["from"]
+                stretch = F.substring(text, begin + 1, F.element_at(p, -1)["to"] - begin)
+                return let(stretch, lambda t: F.array_join(F.transform(p, lambda x: F.concat(
+                    F.substring(t, x["from"] - begin + 1, x["to"] - x["from"]), F.lit("["), F.upper(x["kind"]), F.lit("]"))), ""))
+
+            return let(part, cut)
+
+        blocks = F.transform(F.sequence(F.lit(0), F.size(m["found"]) - 1, F.lit(BLOCK)), block)
+        return F.concat(F.array_join(blocks, ""), F.substr(text, m["at"] + 1))
+
+    return F.when(F.size(spans) > 0, let(_in_blocks(F.size(spans), F.lit(0), step, marks), rebuilt)).otherwise(text)

@@ -1,12 +1,14 @@
 """Quality rules for documents: fixed base rules, then limits learned from each language and source.
 
 Everything here is DataFrame and SQL functions. Measures of a text are expressions; the limits
-come from quantile sketches, which merge, so a small source is judged with its whole language.
+come from quantile sketches that count values in logarithmic bins. Such sketches merge by adding, and
+the same texts always give the same limits. The fewer documents a source has, the more its whole
+language counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from teachload.llm.columns import fresh_name, let, stored
@@ -90,31 +92,50 @@ def measures(text: Column) -> Column:
 SLACK = {"symbols": 0.02, "length": 1.5}
 
 
+def _bin(value: Column) -> Column:
+    """The sketch bin of a value from 0 up; bins are about 1% wide, narrower below 0.001."""
+    return F.round(F.log1p(value * 1000) * 100).cast("int")
+
+
+def _quartiles(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """The number of values and the first and third quartile of each trait, from bin counts by key."""
+    group = Window.partitionBy(*keys, "trait")
+    counts = counts.groupBy(*keys, "trait", "bin").agg(F.sum("n").alias("n"))
+    placed = counts.withColumn("total", F.sum("n").over(group)).withColumn("up_to", F.sum("n").over(group.orderBy("bin")))
+    quartile = lambda k, q: F.expm1(F.min(F.when((F.col("trait") == k) & (F.col("up_to") >= q * F.col("total")), F.col("bin"))) / 100) / 1000
+    return placed.groupBy(*keys).agg(
+        F.max("total").alias("n"),
+        *[F.struct(quartile(k, 0.25).alias("low"), quartile(k, 0.75).alias("high")).alias(k) for k in SLACK],
+    )
+
+
 def learn_limits(
     df: DataFrame, text_col: str = "text", lang_col: str = "lang", source_col: str = "source",
-    reach: float = 6.0, least: int = 200,
+    reach: float = 6.0, prior: int = 200,
 ) -> DataFrame:
     """One row per language and source with the range of normal values of each trait.
 
     The range goes ``reach`` interquartile ranges beyond the quartiles, plus a small slack, so only
-    far outliers fall outside. Sources with fewer than ``least`` documents take the range of their
-    whole language. Texts without words are left out. Nulls form a language or source of their own.
+    far outliers fall outside. The range of a source's whole language counts as much as ``prior``
+    documents of the source, so that limits change gradually with its size. Texts without words are
+    left out. Nulls form a language or source of their own.
     """
     rows = df.select(F.col(lang_col).alias("lang"), F.col(source_col).alias("source"), traits(F.col(text_col)).alias("s"))
-    by_source = rows.select("lang", "source", "s.*").groupBy("lang", "source").agg(
-        F.count("length").alias("n"), *[F.kll_sketch_agg_double(k).alias(k) for k in SLACK]
+    values = F.explode(F.array(*[F.struct(F.lit(k).alias("trait"), _bin(F.col("s")[k]).alias("bin")) for k in SLACK]))
+    counts = rows.where("s.length is not null").select("lang", "source", values.alias("v")).groupBy("lang", "source", "v.trait", "v.bin").agg(
+        F.count("*").alias("n")
     )
-    by_source = stored(df.sparkSession, by_source, "quality-sketches")
-    by_lang = by_source.groupBy("lang").agg(*[F.kll_merge_agg_double(k).alias(f"{k}_all") for k in SLACK])
-    both = by_source.join(by_lang.withColumnRenamed("lang", "l"), F.col("lang").eqNullSafe(F.col("l")))
+    counts = stored(df.sparkSession, counts, "quality-sketches")
+    by_source = _quartiles(counts, ["lang", "source"])
+    by_lang = _quartiles(counts, ["lang"]).select(F.col("lang").alias("l"), *[F.col(k).alias(f"{k}_all") for k in SLACK])
+    both = by_source.join(by_lang, F.col("lang").eqNullSafe(F.col("l")))
     limits = []
     for k, slack in SLACK.items():
-        sketch = F.when(F.col("n") >= least, F.col(k)).otherwise(F.col(f"{k}_all"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        limits += [
-            (low - reach * (high - low) - slack).alias(f"{k}_min"),
-            (high + reach * (high - low) + slack).alias(f"{k}_max"),
-        ]
+        ends = lambda c: (c["low"] - reach * (c["high"] - c["low"]), c["high"] + reach * (c["high"] - c["low"]))
+        low, high = (
+            (F.col("n") * own + prior * common) / (F.col("n") + prior) for own, common in zip(ends(F.col(k)), ends(F.col(f"{k}_all")))
+        )
+        limits += [(low - slack).alias(f"{k}_min"), (high + slack).alias(f"{k}_max")]
     return both.select("lang", "source", *limits)
 
 

@@ -17,7 +17,7 @@ from teachload.llm import (
     vector_codes, warc,
 )
 from teachload.llm.columns import ship_package, stored
-from teachload.session import checkpoint_root, new_work_dir
+from teachload.session import new_work_dir
 from teachload.sources.tables import table_path
 
 
@@ -30,10 +30,13 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def document_token_counts(spark: SparkSession, tables_dir: str, limit: int = 512) -> DataFrame:
-    """Tokens of every document, and whether they exceed a context of ``limit`` tokens."""
+def document_token_counts(spark: SparkSession, tables_dir: str, limit: int = 512, cache: str | None = None) -> DataFrame:
+    """Tokens of every document, and whether they exceed a context of ``limit`` tokens.
+
+    Name a folder as ``cache`` to reuse the counts of earlier runs; by default a run starts a new one.
+    """
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    cache = f"{checkpoint_root(spark)}/token-count-cache"
+    cache = cache or new_work_dir(spark, "token-count-cache")
     counted = token_counts.count_tokens(docs, tokenizer_file("byte_bpe_50k.json"), cache)
     return counted.select(
         "doc_id",
@@ -78,10 +81,10 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archive all pages as WARC records and list the records read back from the archive."""
+    """Archive all pages as WARC records, rebuild the records from the archive and list what they hold."""
     path = new_work_dir(spark, "page-archive")
     warc.write_archive(_table(spark, tables_dir, "pages"), path)
-    found = warc.read_index(spark, path)
+    found = warc.describe(warc.read_records(spark, path))
     return found.withColumn("refers_to", F.col("refers_to").cast("long"))
 
 

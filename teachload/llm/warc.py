@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from teachload.llm.columns import let
+
 CRLF = "\r\n"
 
 
@@ -65,31 +67,52 @@ def write_archive(
     headers.write.parquet(f"{path}/headers")
 
 
-def _field(name: str) -> Column:
-    return F.regexp_extract(F.col("header").cast("string"), rf"\r\n{name}: ([^\r]*)\r\n", 1)
-
-
-def read_index(spark: SparkSession, path: str) -> DataFrame:
-    """One row per record, read from its header, with its payload's verified size and digest.
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The original WARC records as (page_id, record): header, payload unless a revisit, and end.
 
-    Payload digests are computed anew from the stored bytes; a record whose payload is missing or
-    damaged has null ``payload_bytes`` and ``payload_digest``.
+    Revisits need no payload and are not joined, so a very common page is read once for its response.
+    A response whose stored payload is missing gives null.
     """
-    headers = spark.read.parquet(f"{path}/headers").select(
-        "page_id", "digest", _field("WARC-Type").alias("record_type"),
-        F.nullif(F.regexp_extract(_field("WARC-Refers-To"), r"^<urn:x-page:(.*)>$", 1), F.lit("")).alias("refers_to"),
-    )
-    payloads = spark.read.parquet(f"{path}/payloads").select(
-        "digest", F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha2("payload", 256).alias("payload_digest")
+    end = F.lit(CRLF * 2).cast("binary")
+    headers = spark.read.parquet(f"{path}/headers")
+    revisit = F.contains("header", F.lit(f"{CRLF}WARC-Type: revisit{CRLF}").cast("binary"))
+    responses = headers.where(~revisit).join(spark.read.parquet(f"{path}/payloads"), "digest", "left")
+    return responses.select("page_id", F.concat("header", "payload", end).alias("record")).union(
+        headers.where(revisit).select("page_id", F.concat("header", end).alias("record"))
     )
-    found = headers.join(payloads.where("digest = payload_digest"), "digest", "left")
-    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The original WARC records as (page_id, record): header, payload unless a revisit, and end."""
-    headers = spark.read.parquet(f"{path}/headers").withColumn("kind", _field("WARC-Type"))
-    payload = F.when(F.col("kind") == "response", F.col("payload")).otherwise(F.lit("").cast("binary"))
-    return headers.join(spark.read.parquet(f"{path}/payloads"), "digest").select(
-        "page_id", F.concat("header", payload, F.lit(CRLF * 2).cast("binary")).alias("record")
-    )
+def describe(records: DataFrame) -> DataFrame:
+    """What each record holds: size and SHA-256 of the full payload, type, and the page it refers to.
+
+    Both are computed from the payload in the record; a revisit has none and states those of the
+    response. A record that is null or whose payload does not match its stated digest gives null.
+    """
+    line = lambda head, name: F.regexp_extract(head, rf"\r\n{name}: ([^\r]*)\r\n", 1)
+
+    def read(record: Column) -> Column:
+        # The record's own header and the HTTP header each end with an empty line.
+        text = record.cast("string")
+        first = F.locate(CRLF * 2, text)
+        second = F.instr(F.substr(text, first + 4), F.lit(CRLF * 2)) + first + 3
+
+        def fields(at: Column) -> Column:
+            head = F.substring(text, F.lit(1), at + 1)
+            payload = F.substring(text, at + 4, F.length(text) - at - 7)
+
+            def result(head: Column, payload: Column) -> Column:
+                kind, stated = line(head, "WARC-Type"), line(head, "WARC-Payload-Digest")
+                digest = F.when(kind == "revisit", F.substring(stated, 8, 64)).otherwise(F.sha2(payload.cast("binary"), 256))
+                size = F.when(kind == "revisit", F.regexp_extract(head, r"^[\s\S]*\r\nContent-Length: ([0-9]+)\r\n", 1).cast("long"))
+                sound = F.concat(F.lit("sha256:"), digest) == stated
+                return F.struct(
+                    F.when(sound, F.coalesce(size, F.octet_length(payload).cast("long"))).alias("payload_bytes"),
+                    F.when(sound, digest).alias("payload_digest"), kind.alias("record_type"),
+                    F.nullif(F.regexp_extract(line(head, "WARC-Refers-To"), r"^<urn:x-page:(.*)>$", 1), F.lit("")).alias("refers_to"),
+                )
+
+            return let(head, lambda h: let(payload, lambda p: result(h, p)))
+
+        return let(second, fields)
+
+    return records.select("page_id", read(F.col("record")).alias("r")).select("page_id", "r.*")

@@ -6,6 +6,8 @@ stretch costs the same. Every byte value enters with its own random number.
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
 
@@ -17,6 +19,7 @@ MARKS = np.isin(np.arange(256), list(b"!\"'()*,.:;?[]_`{}"))
 _BASE = 0x9E3779B97F4A7C15
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 BLOCK = 1 << 21
+LONG_WORD = 128
 
 
 def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -90,17 +93,22 @@ def bare_word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def words_hashed(data: np.ndarray, table: np.ndarray = LOWER, bounds=word_bounds) -> np.ndarray:
-    """A hash for each word of one text, in order. Very long texts are handled in blocks."""
+    """A hash for each word of one text, in order. Very long texts are handled in blocks.
+
+    Words of 128 bytes and more get a standard digest, since sums modulo 2^64 can be equal for
+    different long words of regular patterns.
+    """
     start, end = bounds(data)
-    if len(data) <= BLOCK:
-        return Hasher(data, table)(start, end)
     out = np.empty(len(start), np.uint64)
     i = 0
     while i < len(start):
-        j = max(i + 1, int(np.searchsorted(end, start[i] + BLOCK, "right")))
+        j = len(start) if len(data) <= BLOCK else max(i + 1, int(np.searchsorted(end, start[i] + BLOCK, "right")))
         a = start[i]
         out[i:j] = Hasher(data[a : end[j - 1]], table)(start[i:j] - a, end[i:j] - a)
         i = j
+    for i in np.flatnonzero(end - start >= LONG_WORD):
+        word = data[start[i] : end[i]].tobytes()
+        out[i] = int.from_bytes(hashlib.blake2b(word.lower() if table is LOWER else word, digest_size=8).digest(), "little")
     return out
 
 

@@ -96,6 +96,27 @@ def test_bpe_round_trip(docs, empty):
     assert bpe.encode_decode(empty, RANKS).count() == 0
 
 
+def test_very_long_white_space(spark):
+    """Runs the split pattern cannot take at once; 20,000 characters show that their ids are the same."""
+    encoding = bpe_encoding()
+    for n in (20_000, 1_200_000):
+        runs = [" " * n, "a" + " " * n + "b", "a\n" + "\n" * n + "!", "\u3000" * n + "1", "x \x1c" + " \t" * n]
+        rows = bpe.encode_decode(spark.createDataFrame([(t,) for t in runs], "text string"), RANKS).collect()
+        assert all(bytes(r.decoded) == r.text.encode() for r in rows)
+        if n == 20_000:
+            assert [np.frombuffer(r.token_ids, "<u4").tolist() for r in rows] == [encoding.encode_ordinary(r.text) for r in rows]
+
+
+def bpe_encoding():
+    import base64
+
+    import tiktoken
+
+    with open(RANKS, "rb") as lines:
+        ranks = {base64.b64decode(t): int(i) for t, i in map(bytes.split, lines)}
+    return tiktoken.Encoding("plain", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 def plain_near_duplicates(texts):
     lower = {ord(c): c.lower() for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
     sets = []
@@ -263,6 +284,23 @@ def test_personal_data(docs):
     assert rows[14].clean == "card [CARD], mail [EMAIL] or call [PHONE]; host [IP] not 10.0.0.256" and rows[5].clean is None
 
 
+def test_many_matches_in_one_text(spark):
+    """Positions and redaction stay right over many blocks of matches."""
+    parts = [f"user{i}@mail{i % 7}.org and 10.0.{i % 256}.{i % 99}, é{'x' * (i % 5)} " for i in range(20_000)]
+    df = spark.createDataFrame([("".join(parts),), ("".join(parts[:65]),)], "text string").select("text", pii.find_pii(F.col("text")).alias("s"))
+    rows = df.select("text", pii.joined(F.col("s")).alias("all"), pii.redacted(F.col("text"), F.col("s")).alias("clean")).collect()
+    for r in rows:
+        assert r.all == plain_pii(r.text)
+        assert r.clean == re.sub(r"user\S+", "[EMAIL]", re.sub(r"10\.[0-9.]+", "[IP]", r.text))
+
+
+def test_nothing_to_learn_and_numerals(spark, empty):
+    assert language.fit(empty) is None
+    df = spark.createDataFrame([("some words",), ("\u00bd \u00b2 \u2167",)], "text string")
+    assert [r.p for r in df.select(language.predict(F.col("text"), None).alias("p")).collect()] == [("und", 0.0)] * 2
+    assert language.has_letter("1 \u00bd a") and not language.has_letter("\u00bd \u00b2 \u2167 _1")
+
+
 def test_languages(spark):
     """Two made-up alphabets stand for languages of two families."""
     speak = lambda letters, s: " ".join("".join(random.Random(s * 99 + i).choice(letters) for _ in range(5)) for i in range(30))
@@ -288,12 +326,26 @@ def test_quality(docs, empty):
     assert quality.judge(empty).count() == 0
 
 
+def test_limits_are_repeatable_and_change_gradually(spark):
+    """A source that grows past any size keeps its limits almost unchanged, and row order is no matter."""
+    rows = [("en", "big", "word " * (20 + i % 7) + "#" * (i % 3)) for i in range(900)]
+    small = lambda n: [("en", "small", "longerword " * 15 + "#" * (i % 5)) for i in range(n)]
+    limits = {}
+    for n in (199, 200, 201):
+        df = spark.createDataFrame(rows + small(n), "lang string, source string, text string")
+        found = [sorted(map(tuple, quality.learn_limits(x).collect())) for x in (df, df.repartition(7))]
+        assert found[0] == found[1]
+        limits[n] = next(r for r in found[0] if r[1] == "small")[2:]
+    for a, b in ((199, 200), (200, 201)):
+        assert np.allclose(limits[a], limits[b], rtol=0.01)
+
+
 def test_archive(spark):
     page = "<p>" + "é\r\n\r\n" * 30
     pages = [(3, "http://a/ b", page), (1, None, page), (2, "http://c", page), (4, "u", None), (5, "u", "short"), (6, "u", "short"), (None, "u", page)]
     path = new_work_dir(spark, "archive")
     warc.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), path)
-    index = {r.page_id: (r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in warc.read_index(spark, path).collect()}
+    index = {r.page_id: (r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in warc.describe(warc.read_records(spark, path)).collect()}
     for i, _, html in pages:
         body = (html or "").encode()
         again = html == page and i != 1
@@ -329,3 +381,13 @@ def test_token_store(spark, docs, empty):
     none = new_work_dir(spark, "store")
     token_store.write_tokens(empty, none, JSON)
     assert token_store.read_documents(spark, none).count() == 0
+
+
+def test_long_regular_words_differ():
+    """Two words that sums modulo 2^64 cannot tell apart."""
+    word = "a"
+    while len(word) < 1024:
+        word += word.translate({97: "b", 98: "a"})
+    pair = [np.frombuffer(w.encode(), np.uint8) for w in (word, word.translate({97: "b", 98: "a"}), word.upper())]
+    first, second, upper = (int(words_hashed(w)[0]) for w in pair)
+    assert first != second and first == upper
