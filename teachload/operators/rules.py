@@ -152,6 +152,26 @@ def department_pairs(
     return j.select("SectionID", "FacultyID", "CourseCode", "_fd", "_cd", (F.col("_fn") * F.col("_cn")).alias("_n"))
 
 
+def cross_department_teaching(
+    sections: DataFrame, faculty: DataFrame, courses: DataFrame, allowed: DataFrame
+) -> DataFrame:
+    """How much teaching crosses each pair of departments, and whether the allow-list permits it.
+
+    Counts distinct sections, people and courses of the combinations that ``department_mismatch``
+    flags. Pairs of the allow-list that nobody uses have a row with zeros, so that they can be pruned.
+    """
+    used = department_pairs(sections, faculty, courses).where(F.col("_fd") != F.col("_cd"))
+    counts = used.groupBy(F.col("_fd").alias("FacultyDept"), F.col("_cd").alias("CourseDept")).agg(
+        *[F.count_distinct(tnorm(c)).alias(n) for n, c in (("sections", "SectionID"), ("people", "FacultyID"), ("courses", "CourseCode"))])
+    permitted = allowed.select(
+        tnorm("FacultyDepartment").alias("FacultyDept"), tnorm("CourseDepartment").alias("CourseDept"), F.lit(True).alias("allowed")
+    ).distinct()
+    count = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    return counts.join(permitted, ["FacultyDept", "CourseDept"], "full").select(
+        "FacultyDept", "CourseDept", count("sections"), count("people"), count("courses"),
+        F.coalesce("allowed", F.lit(False)).alias("allowed"))
+
+
 def department_mismatch(
     sections: DataFrame,
     faculty: DataFrame,
@@ -285,6 +305,7 @@ def run_validations(
 
 __all__ = [
     "bad_hours",
+    "cross_department_teaching",
     "department_mismatch",
     "department_pairs",
     "duplicate_sections",

@@ -14,7 +14,6 @@ together are exactly the deduplicated sections.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,19 +89,25 @@ def curate(
     return curated_rows(flagged), rejected_rows(flagged)
 
 
+def store_flagged(
+    sections: DataFrame, faculty: DataFrame, courses: DataFrame, path: str, max_hours: float = 40
+) -> DataFrame:
+    """The flagged sections written once to ``path`` and read back, for jobs that use them repeatedly.
+
+    Later steps read finished files, so they neither repeat the joins nor depend on the executors
+    that did them.
+    """
+    flagged = flag_sections(sections, faculty, courses, max_hours)
+    flagged.write.mode("errorifexists").parquet(path)
+    return sections.sparkSession.read.schema(flagged.schema).parquet(path)
+
+
 def write_curated(
     sections: DataFrame, faculty: DataFrame, courses: DataFrame, out_dir: str, max_hours: float = 40
 ) -> tuple[str, str]:
-    """Store the curated and rejected tables under ``out_dir``; returns their paths.
-
-    The flagged sections are computed once and kept for both writes (on disk, so a lost
-    executor only recomputes its own partitions).
-    """
-    flagged = flag_sections(sections, faculty, courses, max_hours).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        cur, rej = f"{out_dir}/curated_sections", f"{out_dir}/rejected_sections"
-        curated_rows(flagged).write.mode("errorifexists").parquet(cur)
-        rejected_rows(flagged).write.mode("errorifexists").parquet(rej)
-    finally:
-        flagged.unpersist()
+    """Store the curated and rejected tables under ``out_dir``; returns their paths."""
+    flagged = store_flagged(sections, faculty, courses, f"{out_dir}/flagged_sections", max_hours)
+    cur, rej = f"{out_dir}/curated_sections", f"{out_dir}/rejected_sections"
+    curated_rows(flagged).write.mode("errorifexists").parquet(cur)
+    rejected_rows(flagged).write.mode("errorifexists").parquet(rej)
     return cur, rej

@@ -15,9 +15,13 @@ from pyspark.sql import types as T
 
 from teachload.functions import rnorm, tnorm
 from teachload.operators import checks, rules
+from teachload.operators.availability import availability_conflicts as find_availability_conflicts
+from teachload.operators.likely_keys import likely_faculty_ids as find_likely_ids
 from teachload.operators.meetings import meeting_conflicts
+from teachload.operators.peak_load import peak_weekly_load as find_peak_load
 from teachload.plans import curate as cur
-from teachload.plans import log_reports, reports
+from teachload.plans import log_reports, reports, staffing
+from teachload.plans.publish import publish
 from teachload.plans.validation import validation_run as run_and_log
 from teachload.session import new_work_dir
 from teachload.sources.export import export_csv, read_csv_export
@@ -36,9 +40,17 @@ def _t(spark: SparkSession, tables_dir: str, *names: str):
     return out[0] if len(out) == 1 else out
 
 
-def _curated(spark, tables_dir):
+def _curated(spark: SparkSession, tables_dir: str, curated: str | None = None) -> DataFrame:
+    """The curated sections: read from the folder ``curated`` if given, else made from the source tables."""
+    if curated is not None:
+        return spark.read.parquet(curated)
     s, f, c = _t(spark, tables_dir, "assignments", "faculty", "courses")
-    return cur.curate(s, f, c)
+    return cur.curate(s, f, c)[0]
+
+
+def _rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s, f, c = _t(spark, tables_dir, "assignments", "faculty", "courses")
+    return cur.curate(s, f, c)[1]
 
 
 def _seeded_log(spark: SparkSession, tables_dir: str) -> IssueLog:
@@ -342,6 +354,9 @@ def export_department_exceptions(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 # -- curation and reports ---------------------------------------------------------------------
+#
+# Reports on curated sections make these from the source tables, or read them from a folder that
+# ``write_curated`` stored, named by ``curated``. Dashboards with several pages should store them once.
 
 def curate_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the curated and rejected sections; returns the curated rows as stored."""
@@ -352,40 +367,37 @@ def curate_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rejected_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The deduplicated sections curation rejects, raw columns plus every reason that applies."""
-    return _curated(spark, tables_dir)[1]
+    return _rejected(spark, tables_dir)
 
 
 def rejected_reasons_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected sections per reason, plus 'any'."""
-    _, rejected = _curated(spark, tables_dir)
-    return reports.rejected_reasons_summary(rejected)
+    return reports.rejected_reasons_summary(_rejected(spark, tables_dir))
 
 
-def overview_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+def overview_kpis(spark: SparkSession, tables_dir: str, curated: str | None = None) -> DataFrame:
     """Headline figures: curated sections, hours, people, courses, open exceptions."""
-    curated, _ = _curated(spark, tables_dir)
-    return reports.overview_kpis(curated, _t(spark, tables_dir, "issue_log"))
+    return reports.overview_kpis(_curated(spark, tables_dir, curated), _t(spark, tables_dir, "issue_log"))
 
 
-def overview_kpis_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+def overview_kpis_approx(spark: SparkSession, tables_dir: str, curated: str | None = None) -> DataFrame:
     """Headline figures with sketch-based distinct counts."""
-    curated, _ = _curated(spark, tables_dir)
-    return reports.overview_kpis(curated, _t(spark, tables_dir, "issue_log"), approximate=True)
+    return reports.overview_kpis(_curated(spark, tables_dir, curated), _t(spark, tables_dir, "issue_log"), approximate=True)
 
 
-def workload_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+def workload_distribution(spark: SparkSession, tables_dir: str, curated: str | None = None) -> DataFrame:
     """Curated sections and hours by department, term and delivery mode."""
-    return reports.workload_distribution(_curated(spark, tables_dir)[0])
+    return reports.workload_distribution(_curated(spark, tables_dir, curated))
 
 
-def top_faculty(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+def top_faculty(spark: SparkSession, tables_dir: str, n: int = 10, curated: str | None = None) -> DataFrame:
     """The ``n`` people with the most curated hours."""
-    return reports.top_faculty(_curated(spark, tables_dir)[0], n)
+    return reports.top_faculty(_curated(spark, tables_dir, curated), n)
 
 
-def faculty_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+def faculty_profile(spark: SparkSession, tables_dir: str, curated: str | None = None) -> DataFrame:
     """Per person: curated sections, hours against limit, overload flag."""
-    return reports.faculty_profile(_curated(spark, tables_dir)[0], _t(spark, tables_dir, "faculty"))
+    return reports.faculty_profile(_curated(spark, tables_dir, curated), _t(spark, tables_dir, "faculty"))
 
 
 def faculty_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -393,29 +405,29 @@ def faculty_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.faculty_availability(_t(spark, tables_dir, "availability"))
 
 
-def course_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+def course_profile(spark: SparkSession, tables_dir: str, curated: str | None = None) -> DataFrame:
     """Per course: attributes with curated sections, hours, terms and instructors."""
-    return reports.course_profile(_curated(spark, tables_dir)[0], _t(spark, tables_dir, "courses"))
+    return reports.course_profile(_curated(spark, tables_dir, curated), _t(spark, tables_dir, "courses"))
 
 
-def faculty_term_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+def faculty_term_load(spark: SparkSession, tables_dir: str, curated: str | None = None) -> DataFrame:
     """Curated hours and sections per person and term."""
-    return reports.faculty_term_load(_curated(spark, tables_dir)[0])
+    return reports.faculty_term_load(_curated(spark, tables_dir, curated))
 
 
-def utilization_by_faculty(spark: SparkSession, tables_dir: str) -> DataFrame:
+def utilization_by_faculty(spark: SparkSession, tables_dir: str, curated: str | None = None) -> DataFrame:
     """Percent of weekly limit per person and term, with a band."""
-    return reports.utilization_by_faculty(_curated(spark, tables_dir)[0])
+    return reports.utilization_by_faculty(_curated(spark, tables_dir, curated))
 
 
-def utilization_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+def utilization_by_department(spark: SparkSession, tables_dir: str, curated: str | None = None) -> DataFrame:
     """Percent of teaching capacity per department and term, with a band."""
-    return reports.utilization_by_department(_curated(spark, tables_dir)[0])
+    return reports.utilization_by_department(_curated(spark, tables_dir, curated))
 
 
-def overload_conflict_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def overload_conflict_summary(spark: SparkSession, tables_dir: str, curated: str | None = None) -> DataFrame:
     """Per person: hours above the limit and overlapping section pairs."""
-    return reports.overload_conflict_summary(_curated(spark, tables_dir)[0])
+    return reports.overload_conflict_summary(_curated(spark, tables_dir, curated))
 
 
 def unassigned_by_department_term(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -424,22 +436,22 @@ def unassigned_by_department_term(spark: SparkSession, tables_dir: str) -> DataF
     return reports.unassigned_by_department_term(s, f, c)
 
 
-def term_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+def term_trend(spark: SparkSession, tables_dir: str, curated: str | None = None) -> DataFrame:
     """Curated hours per department and term with the change from the previous term."""
-    return reports.term_trend(_curated(spark, tables_dir)[0])
+    return reports.term_trend(_curated(spark, tables_dir, curated))
 
 
 def filter_workload(
     spark: SparkSession, tables_dir: str, terms: list[str] | None = None,
-    departments: list[str] | None = None, faculty_ids: list[str] | None = None,
+    departments: list[str] | None = None, faculty_ids: list[str] | None = None, curated: str | None = None,
 ) -> DataFrame:
     """Curated sections filtered by terms, departments and people."""
-    return reports.filter_workload(_curated(spark, tables_dir)[0], terms, departments, faculty_ids)
+    return reports.filter_workload(_curated(spark, tables_dir, curated), terms, departments, faculty_ids)
 
 
-def department_term_distinct_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+def department_term_distinct_approx(spark: SparkSession, tables_dir: str, curated: str | None = None) -> DataFrame:
     """Per department and term: sections and estimated distinct people and courses."""
-    return reports.department_term_distinct_approx(_curated(spark, tables_dir)[0])
+    return reports.department_term_distinct_approx(_curated(spark, tables_dir, curated))
 
 
 def section_meeting_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -447,6 +459,67 @@ def section_meeting_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame
     return meeting_conflicts(_t(spark, tables_dir, "assignments"))
 
 
+def unassigned_section_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every unassigned section by course department and term, with what is needed to staff it."""
+    s, f, c = _t(spark, tables_dir, "assignments", "faculty", "courses")
+    return reports.unassigned_section_list(s, f, c)
+
+
+def course_workload(spark: SparkSession, tables_dir: str, curated: str | None = None) -> DataFrame:
+    """Curated sections and hours of each course by term and person."""
+    return reports.course_workload(_curated(spark, tables_dir, curated))
+
+
+def department_term_monitor(spark: SparkSession, tables_dir: str, curated: str | None = None) -> DataFrame:
+    """Percent load, double-booked and unassigned sections per department and term."""
+    s, f, c = _t(spark, tables_dir, "assignments", "faculty", "courses")
+    if curated is None:
+        curated, _ = cur.write_curated(s, f, c, new_work_dir(spark, "monitor"))
+    return reports.department_term_monitor(_curated(spark, tables_dir, curated), s, f, c)
+
+
+def publish_dashboards(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the curated sections and nine report tables made from them; lists the tables with their totals."""
+    s, f, c = _t(spark, tables_dir, "assignments", "faculty", "courses")
+    return publish(s, f, c, out_dir or new_work_dir(spark, "dashboards"))
+
+
+def availability_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sections that meet outside the stated availability of their person."""
+    s, a, f = _t(spark, tables_dir, "assignments", "availability", "faculty")
+    return find_availability_conflicts(s, a, f)
+
+
+def staffing_shortlist(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` best people for every unassigned section that could be staffed."""
+    s, f, c, a = _t(spark, tables_dir, "assignments", "faculty", "courses", "availability")
+    flagged = cur.store_flagged(s, f, c, new_work_dir(spark, "staffing"))
+    return staffing.staffing_shortlist(flagged, f, a, k)
+
+
+def peak_weekly_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per person the highest weekly hours at any one time and the days above the limit."""
+    return find_peak_load(*_t(spark, tables_dir, "assignments", "faculty"))
+
+
+def likely_faculty_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Known person ids one typing error away from those that name nobody."""
+    return find_likely_ids(*_t(spark, tables_dir, "assignments", "faculty"))
+
+
+def cross_department_teaching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Teaching across each pair of departments, beside the allow-list."""
+    return rules.cross_department_teaching(*_t(spark, tables_dir, "assignments", "faculty", "courses", "allowed_dept_pairs"))
+
+
+def issue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Today's findings of all six rules against the log: new, open, returned or resolved."""
+    s, f, c, log = _t(spark, tables_dir, "assignments", "faculty", "courses", "issue_log")
+    findings = rules.run_validations(s, f, c, include_bad_hours=True)
+    names = ["Overload", "Unassigned", "DepartmentMismatch", "DuplicateSection", "TimeOverlap", "BadHours"]
+    return log_reports.issue_reconciliation(findings, log, names)
+
+
 # -- streaming --------------------------------------------------------------------------------
 
 def _stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:

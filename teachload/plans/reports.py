@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from teachload.functions import nullif_blank, tnorm, trim_whitespace
+from teachload.functions import nullif_blank, tnorm
+from teachload.operators.availability import slot
 from teachload.operators.checks import classify_references
 from teachload.operators.intervals import DEFAULT_BIN_DAYS, overlap_pairs
 from teachload.operators.joins import left_join_on_key
+from teachload.operators.meetings import count_in_conflict
 from teachload.operators.checks import usable_interval
 from teachload.plans.curate import unique_courses, unique_faculty
 
@@ -157,33 +159,18 @@ def faculty_profile(curated: DataFrame, faculty: DataFrame) -> DataFrame:
     )
 
 
-DAY_NAMES = ["mon", "tue", "wed", "thu", "fri"]
-LONG_DAY_NAMES = ["monday", "tuesday", "wednesday", "thursday", "friday"]
-TIME_OF_DAY = r"^([01]?[0-9]|2[0-3]):([0-5][0-9])$"
-
-
-def _minutes(c) -> F.Column:
-    t = trim_whitespace(c)
-    return F.when(t.rlike(TIME_OF_DAY),
-                  F.regexp_extract(t, TIME_OF_DAY, 1).cast("int") * 60 + F.regexp_extract(t, TIME_OF_DAY, 2).cast("int"))
-
-
 def faculty_availability(availability: DataFrame, merge_spellings: bool = False) -> DataFrame:
     """Per person: available weekdays, valid slots, weekly available hours and invalid rows.
 
-    A slot is valid when its day is Monday to Friday (short or long name, any case) and both
-    times read as H:mm or HH:mm with start before end. Exact repeats of a
-    row count once. With ``merge_spellings``, valid slots also count once per (person, weekday,
-    start, end), however their rows are spelled.
+    Valid slots are those of ``teachload.operators.availability``. Exact repeats of a row count once.
+    With ``merge_spellings``, valid slots also count once per (person, weekday, start, end), however
+    their rows are spelled.
     """
-    day = F.lower(trim_whitespace("Day"))
-    weekday = F.when(day.isin(DAY_NAMES), day).when(day.isin(LONG_DAY_NAMES), F.substring(day, 1, 3))
-    s, e = _minutes("AvailableStart"), _minutes("AvailableEnd")
-    ok = F.coalesce(weekday.isNotNull() & s.isNotNull() & e.isNotNull() & (s < e), F.lit(False))
+    ok = slot().isNotNull()
     raw = F.struct(*[F.col(c) for c in availability.columns])
     units = availability.select(
         tnorm("FacultyID").alias("faculty_key"), ok.alias("_ok"),
-        F.when(ok, F.struct(weekday.alias("d"), s.alias("s"), e.alias("e"))).alias("_slot"),
+        slot().alias("_slot"),
         (F.when(~ok, raw) if merge_spellings else raw).alias("_row"),
     ).distinct()
     return units.groupBy("faculty_key").agg(
@@ -232,17 +219,54 @@ def overload_conflict_summary(curated: DataFrame, bin_days: int = DEFAULT_BIN_DA
     return out.where((F.col("excess_hours") > 0) | (F.col("overlap_pairs") > 0))
 
 
-def unassigned_by_department_term(sections: DataFrame, faculty: DataFrame, courses: DataFrame) -> DataFrame:
-    """Missing and invalid person references counted by the course's department and the term."""
+def _unassigned_rows(sections: DataFrame, faculty: DataFrame, courses: DataFrame) -> DataFrame:
+    """Sections without a known person, once for each distinct department of their course."""
     refs = classify_references(sections, faculty, "FacultyID").where(F.col("reference") != "Known")
     course_depts = courses.select(tnorm("CourseCode").alias("_ck"), nullif_blank("Department").alias("CourseDept")).distinct()
-    j = left_join_on_key(refs, course_depts, tnorm("CourseCode"), "_ck")
-    g = j.groupBy("CourseDept", "Term").agg(
+    return left_join_on_key(refs, course_depts, tnorm("CourseCode"), "_ck")
+
+
+def unassigned_by_department_term(sections: DataFrame, faculty: DataFrame, courses: DataFrame) -> DataFrame:
+    """Missing and invalid person references counted by the course's department and the term."""
+    g = _unassigned_rows(sections, faculty, courses).groupBy("CourseDept", "Term").agg(
         F.count_if(F.col("reference") == "Missing").cast("bigint").alias("missing"),
         F.count_if(F.col("reference") == "Invalid").cast("bigint").alias("invalid"))
     return g.withColumn("unassigned", F.col("missing") + F.col("invalid"))
 
 
+def unassigned_section_list(sections: DataFrame, faculty: DataFrame, courses: DataFrame) -> DataFrame:
+    """Each unassigned section under every department of its course, with its own columns unchanged.
+
+    ``reason`` is ``missing`` (no person id) or ``invalid`` (the id names nobody). The rows of a
+    department and term are as many as ``unassigned_by_department_term`` counts.
+    """
+    return _unassigned_rows(sections, faculty, courses).select(
+        "CourseDept", "Term", "SectionID", F.lower("reference").alias("reason"), "FacultyID", "CourseCode", "MeetingPattern",
+        "ScheduledHoursPerWeek", "StartDate", "EndDate")
+
+
+def course_workload(curated: DataFrame) -> DataFrame:
+    """How each course's sections and hours spread over terms and people."""
+    return curated.groupBy(tnorm("CourseCode").alias("course_key"), "Term", tnorm("FacultyID").alias("faculty_key")).agg(
+        F.max("DeliveryMode").alias("DeliveryMode"), F.count(F.lit(1)).alias("sections"), _sum_hours().alias("hours"))
+
+
+def department_term_monitor(curated: DataFrame, sections: DataFrame, faculty: DataFrame, courses: DataFrame) -> DataFrame:
+    """Percent load, double-booked and unassigned sections side by side per department and term.
+
+    ``conflicts`` counts curated sections that meet at the same time as another one of their person.
+    The three reports are stacked and grouped once, in which nulls are a group like any other.
+    """
+    load = utilization_by_department(curated).select("Department", "Term", "utilization_pct", "band")
+    conflicts = count_in_conflict(curated, tnorm("FacultyID"), ["FacultyDept", "Term"]).withColumnRenamed("FacultyDept", "Department")
+    unassigned = unassigned_by_department_term(sections, faculty, courses).select(
+        F.col("CourseDept").alias("Department"), "Term", "unassigned")
+    parts = load.unionByName(conflicts, True).unionByName(unassigned, True)
+    count = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
+    return parts.groupBy("Department", "Term").agg(
+        F.max("utilization_pct").alias("utilization_pct"), F.max("band").alias("band"), count("conflicts"), count("unassigned"))
+
+
 TERM_PATTERN = r"^(Winter|Spring|Fall) ([0-9]{4})\z"
 SEASON_ORDER = {"Winter": 0, "Spring": 1, "Fall": 2}
 
