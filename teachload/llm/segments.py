@@ -10,6 +10,7 @@ encoded again.
 from __future__ import annotations
 
 import re
+from itertools import islice
 
 import numpy as np
 
@@ -46,6 +47,19 @@ def words(text: str) -> list[str]:
     return out[:-1]
 
 
+def in_groups(texts, size: int = 64, longest: int = 1 << 20):
+    """Lists of up to ``size`` neighbouring texts; a list ends early once it holds ``longest`` characters."""
+    group, length = [], 0
+    for t in texts:
+        group.append(t)
+        length += len(t)
+        if len(group) == size or length >= longest:
+            yield group
+            group, length = [], 0
+    if group:
+        yield group
+
+
 class WordIds:
     """Token ids of independent stretches by a byte-level ``tokenizers.Tokenizer``.
 
@@ -98,6 +112,12 @@ class Memo:
         self.encode, self.limit, self.longest = encode, limit, longest
         self.known, self.older = {}, {}
 
+    def by_text(self, texts: list[str]) -> list[list]:
+        """The results for the words of each text; the words of all texts are looked up together."""
+        parts = [words(t) if t else [] for t in texts]
+        found = iter(self([w for p in parts for w in p]))
+        return [list(islice(found, len(p))) for p in parts]
+
     def __call__(self, stretches: list[str]) -> list:
         unknown = set(stretches).difference(self.known)
         if not unknown:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from teachload.llm.bpe import ship_file
 from teachload.llm.columns import fresh_name
-from teachload.llm.segments import Memo, WordIds, words
+from teachload.llm.segments import Memo, WordIds, in_groups
 from teachload.sources.storage import path_exists
 
 CACHE_SCHEMA = "tokenizer string, digest binary, n_tokens long"
@@ -59,7 +59,7 @@ def _counter(name: str):
     if separable(settings):
         ids = WordIds(tok, width=4)
         memo = Memo(lambda stretches: [len(i) // 4 for i in ids(stretches)])
-        return lambda texts: [sum(memo(words(t))) if t else 0 for t in texts]
+        return lambda texts: list(map(sum, memo.by_text(texts)))
     return count
 
 
@@ -96,7 +96,7 @@ def count_tokens(
     @F.arrow_udf("long")
     def counts_of(texts: pa.Array) -> pa.Array:
         count = _counter(name)
-        return pa.array([count([t.as_py()])[0] for t in texts], pa.int64())
+        return pa.array([n for group in in_groups(t.as_py() for t in texts) for n in count(group)], pa.int64())
 
     digest = F.unhex(F.sha2(normalised(F.col(text_col)), 256))
     texts = df.select(digest.alias("digest"), normalised(F.col(text_col)).alias("content"))

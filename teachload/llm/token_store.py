@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from teachload.llm.bpe import ship_file
 from teachload.llm.elias_fano import EliasFano
-from teachload.llm.segments import Memo, WordIds, words
+from teachload.llm.segments import Memo, WordIds, in_groups
 from teachload.llm.token_counts import separable
 
 SEGMENT = (
@@ -31,7 +31,7 @@ SEGMENT = (
 
 @functools.lru_cache(maxsize=2)
 def _encoder(name: str):
-    """A function from a text to its ids as bytes, and the number of bytes of each id."""
+    """A function from a list of texts to the ids of each as bytes, and the number of bytes of each id."""
     from tokenizers import Tokenizer
 
     path = SparkFiles.get(name)
@@ -43,9 +43,10 @@ def _encoder(name: str):
     with open(path, encoding="utf-8") as f:
         settings = json.load(f)
     if not separable(settings):
-        return (lambda t: np.array(tok.encode(t, add_special_tokens=False).ids, f"<u{width}").tobytes()), width
+        ids = lambda t: np.array(tok.encode(t, add_special_tokens=False).ids, f"<u{width}").tobytes()
+        return (lambda texts: list(map(ids, texts))), width
     memo = Memo(WordIds(tok, width))
-    return (lambda t: b"".join(memo(words(t))) if t else b""), width
+    return (lambda texts: list(map(b"".join, memo.by_text(texts)))), width
 
 
 def write_tokens(
@@ -78,8 +79,9 @@ def write_tokens(
             return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, schema)], schema=schema)
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                ids += encode(text.as_py() or "")
+            groups = in_groups(t.as_py() or "" for t in batch.column(1))
+            for doc_id, encoded in zip(batch.column(0), (e for g in groups for e in encode(g))):
+                ids += encoded
                 ids += end
                 ends.append(len(ids) // width)
                 doc_ids.append(doc_id.as_py())
