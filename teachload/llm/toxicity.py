@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from teachload.llm import language
+from teachload.llm.columns import stored
 from teachload.llm.word_hashes import BLOCK, LOWER, Hasher, text_buffers
 
 BITS = 15
@@ -38,7 +39,7 @@ def word_ids(data: np.ndarray) -> np.ndarray:
     letter[1:-1] = _LETTER[data]
     edges = np.flatnonzero(letter[1:] != letter[:-1])
     start, end = edges[::2], edges[1::2]
-    found, i = [np.zeros((0, IDS), np.int32)], 0
+    found, i = [np.zeros((0, IDS), np.uint16)], 0
     while i < len(start):  # a very long text in blocks
         j = max(i + 1, int(np.searchsorted(end, start[i] + BLOCK, "right")))
         a, b = start[i:j] - start[i], end[i:j] - start[i]
@@ -46,7 +47,7 @@ def word_ids(data: np.ndarray) -> np.ndarray:
         ends = [b, *(np.minimum(b, a + n) for n in STEMS)]
         # The place is mixed in, so that a short word and its own stem are different ids.
         ids = [(h(a, e) + np.uint64(k)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - BITS) for k, e in enumerate(ends)]
-        found.append(np.stack(ids, 1).astype(np.int32))
+        found.append(np.stack(ids, 1).astype(np.uint16))
         i = j
     return np.concatenate(found)
 
@@ -58,7 +59,7 @@ def padded(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     """
     n = np.array([max(len(t), 1) for t in texts])
     start = np.cumsum(n + GAP) - n - GAP
-    out = np.full((int((n + GAP).sum()), IDS), PAD, np.int32)
+    out = np.full((int((n + GAP).sum()), IDS), PAD, np.uint16)
     for t, s in zip(texts, start):
         out[s : s + len(t)] = t
     return out, start, start + n
@@ -134,7 +135,7 @@ def fit_network(
     for t in texts:
         met[np.unique(t)] += 1
     known = met >= least_texts
-    texts = [np.where(known[t], t, PAD) for t in texts]
+    texts = [np.where(known[t], t, np.uint16(PAD)) for t in texts]
     vectors = np.where(known[:, None], r.normal(0, 0.1, (PAD + 1, dimension)), 0).astype(np.float32)
     vectors[PAD] = 0
     filters = {w: r.normal(0, 0.5, (w, dimension, n_filters)).astype(np.float32) for w in WIDTHS}
@@ -191,43 +192,40 @@ def fit(
 ) -> ToxicityModel | None:
     """Fit on at most ``per_label`` toxic texts and twice as many clean ones of up to ``longest`` words.
 
-    The sample is chosen by a hash of the id, so only it is joined to the texts and only word ids reach
-    the driver. Every third clean text is left out of the fit and calibrates the limits. Labels other
-    than 0 and 1 and rows without an id are not used. Without texts of both labels there is nothing
-    to learn and the result is None.
+    The sample is chosen by a hash of the id and stored, so the texts are read once and only word ids
+    reach the driver. Every third clean text is left out of the fit and calibrates the limits. Labels
+    other than 0 and 1 and rows without an id are not used. Without texts of both labels there is
+    nothing to learn and the result is None.
     """
-
-    @F.arrow_udf("struct<words:binary,lang:array<float>>")
-    def sampled(texts: pa.Array) -> pa.Array:
-        data, at = text_buffers(texts)
-        parts = [data[a:b] for a, b in zip(at, at[1:])]
-        words = [word_ids(d) for d in parts]
-        return pa.StructArray.from_arrays(
-            [pa.array([w.tobytes() if len(w) <= longest else None for w in words], pa.binary()),
-             pa.array([language.features(d).astype(np.float32) for d in parts], pa.list_(pa.float32()))],
-            names=["words", "lang"],
-        )
-
     keys = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("toxic")).where("id is not null")
     first = lambda label, n: keys.where(F.col("toxic") == label).distinct().orderBy(F.xxhash64("id"), "id").limit(n)
     chosen = F.broadcast(first(1, per_label).union(first(0, 2 * per_label)))  # at most 3 * per_label small rows
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"), F.col(lang_col).alias("lang"))
-    found = texts.join(chosen, "id").select("id", "toxic", "lang", F.xxhash64("text").alias("h"), sampled.asNondeterministic()("text").alias("f"))
-    rows = found.where("f.words is not null").select("id", "toxic", "lang", "h", "f.words", F.col("f.lang").alias("triples")).toArrow()
+    sample = stored(docs.sparkSession, texts.join(chosen, "id"), "toxicity-sample")
+    languages = language.fit(sample, per_language=100)
+
+    @F.arrow_udf("struct<words:binary,lang:string>")
+    def read(texts: pa.Array) -> pa.Array:
+        data, at = text_buffers(texts)
+        out = []
+        for a, b in zip(at, at[1:]):
+            words = word_ids(data[a:b])
+            lang = languages.predict(language.features(data[a:b]))[0] if languages else None
+            out.append({"words": words.tobytes() if len(words) <= longest else None, "lang": lang})
+        return pa.array(out, pa.struct([("words", pa.binary()), ("lang", pa.string())]))
+
+    found = sample.select("id", "toxic", F.xxhash64("text").alias("h"), read.asNondeterministic()("text").alias("f"))
+    rows = found.select("id", "toxic", "h", "f.*").where("words is not null").toArrow()
     rows = rows.sort_by([(c, "ascending") for c in ("toxic", "h", "id")])
     toxic = rows["toxic"].to_numpy().astype(float)
     if not 0 < toxic.sum() < len(toxic):
         return None
-    words = [np.frombuffer(w.as_py(), np.int32).reshape(-1, IDS) for w in rows["words"]]
+    words = [np.frombuffer(w.as_py(), np.uint16).reshape(-1, IDS) for w in rows["words"]]
     spare = (toxic == 0) & (np.arange(len(toxic)) % 3 == 2)
     model = fit_network([w for w, s in zip(words, spare) if not s], toxic[~spare])
-    langs = rows["lang"].to_pylist()
-    named = np.array([x is not None for x in langs])
-    triples = rows["triples"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(toxic), -1)
-    if named.any():
-        model.languages = language.LanguageModel(triples[named].astype(float), [x for x in langs if x is not None])
-    recognised = [model.languages.predict(triples[i])[0] if model.languages else None for i in np.flatnonzero(spare)]
-    model.calibrate(np.array([model.output(words[i]) for i in np.flatnonzero(spare)]), recognised)
+    model.languages = languages
+    langs = [x for x, s in zip(rows["lang"].to_pylist(), spare) if s]
+    model.calibrate(np.array([model.output(w) for w, s in zip(words, spare) if s]), langs)
     return model
 
 
