@@ -10,7 +10,8 @@ as long:
 
 * side X holds every row once per bin its range touches, in the smallest size of which it touches
   at most 64 bins, so an open-ended range stays a few dozen rows;
-* side Y holds every row once per size, in the bin of its start day.
+* side Y holds every row in the bin of its start day, and also in its larger bins. Where tables are
+  read whole, only rows of keys that have a range of such a size take part in the larger ones.
 
 Of two overlapping rows, the one starting later (ties broken by id) starts inside the other's
 range, so the pair meets exactly once: X = the earlier row, Y = the later row, in the later row's
@@ -65,6 +66,20 @@ def interval_bin_sides(
     return x, y, cols
 
 
+def _without_idle_bins(x: DataFrame, y: DataFrame) -> DataFrame:
+    """``y`` without rows in larger bins whose key has no range of that size.
+
+    Nearly all data has no such range at all, which a look at the dates alone tells.
+    """
+    size = lambda bin_col: F.pmod(F.col(bin_col), F.lit(SIZES))
+    small = y.where(size("y__bin") == 0)
+    long_keys = x.where(size("x__bin") > 0).select(F.col("x__k").alias("k"), size("x__bin").alias("size")).distinct()
+    if long_keys.isEmpty():
+        return small
+    larger = y.where(size("y__bin") > 0)
+    return small.union(larger.join(long_keys, (F.col("y__k") == F.col("k")) & (size("y__bin") == F.col("size")), "left_semi"))
+
+
 def join_bin_sides(
     x: DataFrame, y: DataFrame, cols: list[str], id_col: str, start_col: str, end_col: str
 ) -> DataFrame:
@@ -103,4 +118,4 @@ def overlap_pairs(
     and exactly on timestamps.
     """
     x, y, cols = interval_bin_sides(df, key, id_col, start_col, end_col, carry, bin_days)
-    return join_bin_sides(x, y, cols, id_col, start_col, end_col)
+    return join_bin_sides(x, _without_idle_bins(x, y), cols, id_col, start_col, end_col)
