@@ -82,14 +82,6 @@ def orphan_keys(child: DataFrame, parent: DataFrame, child_key: str, parent_key:
     return orphans
 
 
-def duplicate_keys(df: DataFrame, key: Column, raw_col: str | None = None) -> DataFrame:
-    """Keys occurring in more than one row: ``_key``, ``rows`` and the smallest raw value."""
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    if raw_col:
-        aggs.append(F.min(raw_col).alias("min_raw"))
-    return df.groupBy(key.alias("_key")).agg(*aggs).where(F.col("rows") > 1)
-
-
 def duplicate_key_count(df: DataFrame, key: Column, table_name: str) -> DataFrame:
     """For one table: keys occurring more than once, and surplus rows (rows minus distinct keys)."""
     per_key = df.groupBy(key.alias("_key")).agg(F.count(F.lit(1)).alias("n"))
@@ -197,7 +189,6 @@ __all__ = [
     "candidate_pair_counts",
     "classify_references",
     "duplicate_key_count",
-    "duplicate_keys",
     "join_on_key",
     "like_to_regex",
     "normalized_differs",

@@ -26,16 +26,15 @@ def scan_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
-def load_tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
-    return [scan_table(spark, tables_dir, n) for n in names]
-
-
-def load_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+def load_csv(spark: SparkSession, path: str, schema, multi_line: bool = True) -> DataFrame:
     """Intake of a comma-separated source with a header row, read with a declared schema.
 
     Leading and trailing white space is kept, quotes are escaped by doubling, and values may
     span lines. An unquoted empty field is null, while a quoted empty field (``""``) stays an
     empty string. Schema inference is never used.
+
+    A file whose values may span lines is read by a single task. Set ``multi_line`` to False for large
+    files without such values, which Spark then splits over many tasks.
     """
     return (
         spark.read.schema(schema)
@@ -44,7 +43,7 @@ def load_csv(spark: SparkSession, path: str, schema) -> DataFrame:
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")

@@ -7,6 +7,9 @@ partitioned by (person, bin), so a pair is emitted exactly once, in the batch wh
 its two rows arrives, matched against every earlier row. State is checkpointed, so a restart
 neither loses nor repeats pairs. Sections can arrive late by any amount, so no watermark
 drops state; its size is that of the usable sections, spread across state-store partitions.
+
+If a few people hold a large share of all sections, set ``salts``: the sections of a person and bin
+are then dealt over that many state partitions on one side and repeated in each on the other.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ def _range_text(prefix: str):
                        format_day(F.col(f"{prefix}_EndDate")), "]")
 
 
-def overlap_findings(first: DataFrame, second: DataFrame, bin_days: int = DEFAULT_BIN_DAYS) -> DataFrame:
+def overlap_findings(first: DataFrame, second: DataFrame, bin_days: int = DEFAULT_BIN_DAYS, salts: int = 1) -> DataFrame:
     """TimeOverlap findings from two reads of the same sections (streams or tables)."""
     def usable(df):
         return df.where(usable_interval("FacultyID", "StartDate", "EndDate"))
@@ -35,6 +38,10 @@ def overlap_findings(first: DataFrame, second: DataFrame, bin_days: int = DEFAUL
                                     ("FacultyID",), bin_days)
     _, y, _ = interval_bin_sides(usable(second), rnorm("FacultyID"), "SectionID", "StartDate", "EndDate",
                                  ("FacultyID",), bin_days)
+    if salts > 1:  # the salt becomes part of the bin, so the join and its state are split by it
+        salted = lambda bin_col, salt: F.col(bin_col) * salts + salt
+        x = x.withColumn("x__bin", salted("x__bin", F.pmod(F.xxhash64("x_SectionID"), F.lit(salts))))
+        y = y.withColumn("y__bin", F.explode(F.array(*[salted("y__bin", F.lit(i)) for i in range(salts)])))
     pairs = join_bin_sides(x, y, cols, "SectionID", "StartDate", "EndDate")
     row_key = concat_text(F.col("a_SectionID"), "|", F.col("b_SectionID"))
     details = concat_text("FacultyID=", F.col("a_FacultyID"), "; A=", _range_text("a"), "; B=", _range_text("b"))
@@ -50,8 +57,12 @@ def start_overlap_detection(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     bin_days: int = DEFAULT_BIN_DAYS,
+    salts: int = 1,
 ):
-    """Start the streaming overlap detection; returns the StreamingQuery."""
+    """Start the streaming overlap detection; returns the StreamingQuery.
+
+    ``salts`` must stay the same when a stopped stream is restarted from its checkpoint.
+    """
     first = assignment_stream(spark, source_dir, pattern, max_files_per_trigger)
     second = assignment_stream(spark, source_dir, pattern, max_files_per_trigger)
-    return run_to_sink(overlap_findings(first, second, bin_days), sink, checkpoint, available_now)
+    return run_to_sink(overlap_findings(first, second, bin_days, salts), sink, checkpoint, available_now)

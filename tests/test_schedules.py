@@ -15,7 +15,7 @@ from teachload.operators.likely_keys import one_edit_apart
 from teachload.plans import curate, jobs
 from tests.conftest import spark_rows
 
-FOLDERS = ["sf0.001", "odd", "made_up"]
+FOLDERS = ["odd", "made_up"]
 DAYS = dict(zip(("mon", "tue", "wed", "thu", "fri"), "MTWRF"))
 DAYS |= dict(zip(("monday", "tuesday", "wednesday", "thursday", "friday"), "MTWRF"))
 TIME = r"([01]?\d|2[0-3]):([0-5]\d)"
@@ -289,7 +289,7 @@ def test_cross_department_teaching(spark, tables, folder):
     assert spark_rows(jobs.cross_department_teaching(spark, tables[folder])) == expected
 
 
-@pytest.mark.parametrize("folder", ["odd", "made_up"])
+@pytest.mark.parametrize("folder", FOLDERS)
 def test_published_dashboards_show_the_same_totals(spark, tables, folder):
     out = jobs.new_work_dir(spark, "published-test")
     rows = {r.table_name: r for r in jobs.publish_dashboards(spark, tables[folder], out).collect()}

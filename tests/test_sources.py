@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from teachload.operators.checks import join_on_key, row_count
 from teachload.plans import jobs
 from teachload.session import new_work_dir
 from teachload.sources.schemas import FACULTY
@@ -26,6 +27,16 @@ def test_csv_source_keeps_padding_and_empty_strings(spark):
     assert rows[" EDU-F002"].Email is None
     assert rows[" EDU-F002"].MaxLoadHoursPerWeek is None
     assert load_csv(spark, f"{folder}/faculty.csv", FACULTY).count() == 2
+    # No value spans lines here, so the file may as well be split over tasks.
+    assert load_csv(spark, f"{folder}/faculty.csv", FACULTY, multi_line=False).collect() == df.collect()
+
+
+def test_inner_join_on_padded_keys_and_row_count(spark):
+    left = spark.createDataFrame([("a ", 1), ("A", 2), (" a", 3), (None, 4)], "k string, l int")
+    right = spark.createDataFrame([("a", 5), ("A  ", 6), (None, 7)], "id string, r int")
+    joined = join_on_key(left, right, "k", "id")
+    assert sorted((r.l, r.r) for r in joined.collect()) == [(1, 5), (1, 6), (2, 5), (2, 6)]
+    assert row_count(joined).first().rows == 4 and row_count(joined.where("false")).first().rows == 0
 
 
 def test_validation_run_creates_a_missing_log(spark, data_root):

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import collections
 
+import pytest
+
 from teachload.operators.rules import time_overlaps
 from teachload.session import new_work_dir
 from teachload.sources.tables import scan_table
@@ -44,11 +46,12 @@ def test_row_checks_restart(spark, data_root):
     assert _rows(got) == _rows(row_check_findings(scan_table(spark, tables, "assignments"), faculty))
 
 
-def test_overlap_detection_restart(spark, data_root):
+@pytest.mark.parametrize("salts", [1, 3])
+def test_overlap_detection_restart(spark, data_root, salts):
     tables = f"{data_root}/sf0.001"
 
     def start(source, sink, ck):
-        return start_overlap_detection(spark, source, sink, ck, max_files_per_trigger=1)
+        return start_overlap_detection(spark, source, sink, ck, max_files_per_trigger=1, salts=salts)
 
     got = _stream_in_two_sessions(spark, tables, start)
     assert _rows(got) == _rows(time_overlaps(scan_table(spark, tables, "assignments")))
