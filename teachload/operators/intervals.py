@@ -119,3 +119,19 @@ def overlap_pairs(
     """
     x, y, cols = interval_bin_sides(df, key, id_col, start_col, end_col, carry, bin_days)
     return join_bin_sides(x, _without_idle_bins(x, y), cols, id_col, start_col, end_col)
+
+
+def changed_overlap_pairs(
+    df: DataFrame, key: Column, id_col: str, start_col: str, end_col: str, side_col: str, carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """Overlapping pairs gained and lost when rows come and go, without listing pairs of rows that stay.
+
+    ``side_col`` is 1 for rows that came, -1 for rows that went and 0 for rows that stayed. Returns
+    ``overlap_pairs`` of those with ``side``: 1 for a gained pair, -1 for a lost one.
+    """
+    x, y, cols = interval_bin_sides(df, key, id_col, start_col, end_col, (*carry, side_col))
+    join = lambda a, b: join_bin_sides(a, b, cols, id_col, start_col, end_col)
+    moved = lambda side: F.col(f"{side}_{side_col}") != 0
+    pairs = join(x.where(moved("x")), y).union(join(x.where(~moved("x")), y.where(moved("y"))))
+    a, b = F.col(f"a_{side_col}"), F.col(f"b_{side_col}")
+    return pairs.where(a * b != -1).withColumn("side", F.when(a == 0, b).otherwise(a))  # came and went: never met

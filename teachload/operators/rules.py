@@ -230,13 +230,16 @@ def time_overlaps(sections: DataFrame, bin_days: int = DEFAULT_BIN_DAYS) -> Data
 
     Range ends print as ``yyyy-MM-dd`` for date columns and ``yyyy-MM-dd HH:mm`` for timestamps.
     """
-    p = section_overlaps(sections, bin_days=bin_days)
-    types = dict(sections.dtypes)
+    return overlap_issues(section_overlaps(sections, bin_days=bin_days), dict(sections.dtypes))
+
+
+def overlap_issues(pairs: DataFrame, types: dict[str, str], extra: tuple[Column, ...] = ()) -> DataFrame:
+    """TimeOverlap findings of section pairs; ``types`` are those of the sections' columns."""
     st, et = types["StartDate"], types["EndDate"]
     row_key = concat_text(F.col("a_SectionID"), "|", F.col("b_SectionID"))
     details = concat_text("FacultyID=", F.col("a_FacultyID"), "; A=", _range_text("a", st, et),
                           "; B=", _range_text("b", st, et))
-    return project_issue(p, "TimeOverlap", HIGH, row_key, details)
+    return project_issue(pairs, "TimeOverlap", HIGH, row_key, details, extra=extra)
 
 
 def bad_hours(sections: DataFrame, max_hours: float = 40) -> DataFrame:
@@ -311,6 +314,7 @@ __all__ = [
     "duplicate_sections",
     "load_over_capacity",
     "not_yet_logged",
+    "overlap_issues",
     "overload",
     "run_validations",
     "section_overlaps",

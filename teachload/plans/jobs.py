@@ -299,6 +299,18 @@ def exception_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log_reports.exception_summary(_t(spark, tables_dir, "issue_log"))
 
 
+def log_summary_upkeep(spark: SparkSession, tables_dir: str, run_at: dt.datetime | str | None = None) -> DataFrame:
+    """The summary stored with a working copy of the log: at first, after the reviews and after a validation run."""
+    log = _seeded_log(spark, tables_dir)
+    s, f, c, reviews = _t(spark, tables_dir, "assignments", "faculty", "courses", "issue_reviews")
+    at = lambda stage: log.summary().select(F.lit(stage).alias("stage"), "*")
+    stored = at("stored")
+    log.replace(log_reports.apply_reviews(log.read(), reviews))
+    reviewed = at("reviewed")
+    run_and_log(s, f, c, log, run_at)
+    return stored.unionByName(reviewed).unionByName(at("appended"))
+
+
 def recurring_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Findings logged more than once, with first and last detection."""
     return log_reports.recurring_issues(_t(spark, tables_dir, "issue_log"))

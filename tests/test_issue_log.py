@@ -140,3 +140,43 @@ def test_a_run_stopped_before_its_manifest_leaves_the_log_unchanged(spark, monke
     assert validation_run(s, f, c, log, "2025-03-01 09:00:00", idempotent=True).count() == 16
     assert validation_run(s, f, c, log, "2025-03-01 10:00:00", idempotent=True).count() == 0
     assert sorted(r.IssueID for r in log.read().collect()) == list(range(1, 17))
+
+
+def test_summary_is_stored_with_every_change(spark):
+    from tests.conftest import spark_rows
+
+    log = IssueLog.create(spark, new_work_dir(spark, "log"))
+
+    def checked():
+        assert spark_rows(log.summary()) == spark_rows(log_reports.exception_summary(log.read()))
+        return {tuple(r)[:3]: r.issues for r in log.summary().collect()}
+
+    assert checked() == {}
+    log.append(_issues(spark, 4), "2025-01-06 09:00:00")
+    log.append(_issues(spark, 3, None), "2025-01-07 09:00:00")
+    log.append(_issues(spark, 2), "2025-01-08 09:00:00")
+    log.append(_issues(spark, 0))
+    assert checked() == {("Overload", "High", "Open"): 6, (None, "High", "Open"): 3}
+    log.replace(log.read().withColumn("Status", F.when(F.col("IssueID") > 2, "Closed")))
+    assert checked() == {("Overload", "High", None): 2, ("Overload", "High", "Closed"): 4, (None, "High", "Closed"): 3}
+    # Only the stored summary is read, none of the log's own files.
+    assert all("/summary-" in f for f in log.summary().inputFiles())
+    # A log whose last change stored no summary is counted from its rows, and has one after the next change.
+    log._write_state(9, log._require()["segments"], log.high_water_mark)
+    log.append(_issues(spark, 1))
+    assert checked()[("Overload", "High", "Open")] == 1
+    log.reset()
+    assert checked() == {}
+    assert min(r.IssueID for r in log.append(_issues(spark, 1)).collect()) == 11
+
+
+def test_summary_through_reviews_and_a_run(spark, data_root):
+    tables = f"{data_root}/odd"
+    rows = jobs.log_summary_upkeep(spark, tables, "2026-01-05 06:00:00").collect()
+    stages = {s: {tuple(r)[1:4]: r.issues for r in rows if r.stage == s} for s in ("stored", "reviewed", "appended")}
+    count = lambda df: {tuple(r)[:3]: r.issues for r in log_reports.exception_summary(df).collect()}
+    assert stages["stored"] == count(spark.read.parquet(table_path(tables, "issue_log")))
+    assert stages["reviewed"] == count(jobs.close_reviewed_issues(spark, tables))
+    new = count(jobs.validation_run(spark, tables, "2026-01-05 06:00:00"))
+    total = {k: stages["reviewed"].get(k, 0) + new.get(k, 0) for k in stages["reviewed"] | new}
+    assert stages["appended"] == total
