@@ -22,6 +22,7 @@ from teachload.operators.peak_load import peak_weekly_load as find_peak_load
 from teachload.plans import curate as cur
 from teachload.plans import log_reports, reports, staffing
 from teachload.plans.publish import publish
+from teachload.plans.staffing_plan import staffing_plan as plan_staffing
 from teachload.plans.validation import validation_run as run_and_log
 from teachload.session import new_work_dir
 from teachload.sources.export import export_csv, read_csv_export
@@ -509,6 +510,13 @@ def staffing_shortlist(spark: SparkSession, tables_dir: str, k: int = 5) -> Data
     return staffing.staffing_shortlist(flagged, f, a, k)
 
 
+def staffing_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every open section with the person who gets it in one plan for all of them."""
+    s, f, c, a = _t(spark, tables_dir, "assignments", "faculty", "courses", "availability")
+    work = new_work_dir(spark, "staffing-plan")
+    return plan_staffing(cur.store_flagged(s, f, c, f"{work}/flagged"), f, a, work)
+
+
 def peak_weekly_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per person the highest weekly hours at any one time and the days above the limit."""
     return find_peak_load(*_t(spark, tables_dir, "assignments", "faculty"))

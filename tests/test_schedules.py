@@ -12,7 +12,10 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 
 from teachload.operators.likely_keys import one_edit_apart
-from teachload.plans import curate, jobs
+from teachload.plans import curate, jobs, staffing
+from teachload.plans.staffing_plan import staffing_plan
+from teachload.session import new_work_dir
+from teachload.sources.schemas import SCHEMAS
 from tests.conftest import spark_rows
 
 FOLDERS = ["odd", "made_up"]
@@ -158,6 +161,48 @@ def test_staffing_shortlist(spark, tables, folder):
     assert folder != "made_up" or max(r[4] for r in got) > 3
 
 
+def crowded_tables(spark):
+    """Invented tables with more open sections than a few people, free all day, can take."""
+    r = random.Random(3)
+    rows = {
+        "assignments": [(f"S{i}", None, r.choice(["C1", "C2"]), r.choice(["Winter 2024", "Spring 2024"]), r.choice(["M 9:00-10:00", "MW 9:30-11:00", "T 9:00-10:00", "F 13:00-14:00"]),
+                         r.choice(["2", "3.5", "4"]), dt.date(2024, 1, 8), dt.date(2024, r.choice([2, 6]), 1)) for i in range(60)],
+        "faculty": [(f"F{i}", "", "", "", r.choice(["Math", "Art"]), "", "", "", r.choice([3, 8, 12]), "") for i in range(9)],
+        "courses": [("C1", "", "Math", 3, 3, "", ""), ("C2", "", "Art", 3, 3, "", "")],
+        "availability": [(f"F{i}", d, "8:00", "18:00") for i in range(9) for d in ("Mon", "Tue", "Wed", "Fri")],
+    }
+    return {name: spark.createDataFrame(values, SCHEMAS[name]) for name, values in rows.items()}
+
+
+@pytest.mark.parametrize("folder", ["odd", "crowded"])
+def test_staffing_plan_keeps_limits_and_leaves_no_one_to_ask(spark, tables, folder):
+    """The full shortlist says who can take each section alone; the plan must hold for all together."""
+    names = ["assignments", "faculty", "courses", "availability"]
+    source = crowded_tables(spark) if folder == "crowded" else {n: read(spark, tables[folder], n) for n in names}
+    flagged = curate.store_flagged(*(source[n] for n in names[:3]), new_work_dir(spark, "flagged"))
+    others = [source["faculty"], source["availability"]]
+    able = defaultdict(dict)
+    for r in staffing.staffing_shortlist(flagged, *others, k=10**6).collect():
+        able[r.SectionID] |= {r.faculty_key: r.spare_hours} if r.place else {}
+    plan = staffing_plan(flagged, *others, new_work_dir(spark, "plan")).collect()
+    assert Counter(r.SectionID for r in plan) == Counter(list(able))
+    sections = {s.SectionID: (s.StartDate, s.EndDate, meetings(s.MeetingPattern), s.Term, s.Hours) for s in flagged.collect()}
+    given = defaultdict(list)
+
+    def fits(section, person):
+        *_, term, needed = sections[section]
+        used = sum(sections[g][4] for g in given[person] if sections[g][3] == term)
+        return used + needed <= able[section][person] and not any(together(sections[section], sections[g]) for g in given[person])
+
+    for r in plan:
+        if r.faculty_key is not None:
+            assert r.faculty_key in able[r.SectionID] and fits(r.SectionID, r.faculty_key)
+            given[r.faculty_key].append(r.SectionID)
+    left = [r.SectionID for r in plan if r.faculty_key is None]
+    assert not [(s, p) for s in left for p in able[s] if fits(s, p)]
+    assert folder != "crowded" or (max(map(len, given.values())) > 1 and any(able[s] for s in left))
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_department_term_monitor(spark, tables, folder):
     s, f, c = (read(spark, tables[folder], n) for n in ("assignments", "faculty", "courses"))
