@@ -5,9 +5,10 @@ values, the least and the greatest hash of the set, so half the functions suffic
 values put similar sets into common buckets: of two sets with similarity 0.75, all 24 bands miss
 with a chance of 2 in a million. Links are confirmed on the full sets.
 
-Equal sets are one class from the start. Two rounds link each class to the one whose signature
-agrees best, which connects most groups. The last round compares what shares a bucket but is not
-connected yet. So a large group of copies costs little more than its members.
+Equal sets are one class from the start. Rounds link each class to the one whose signature agrees
+best among some hundred members of each bucket, until few new links turn up. That connects most
+groups. The last pass compares whatever shares a bucket but is not connected yet. So a large group
+of copies costs little more than its members.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from teachload.llm.columns import fresh_name, stored
@@ -30,11 +31,12 @@ CELL = 512  # members of a bucket that are compared with each other at once
 # Sets of similarity 0.75 agree in fewer than this share of signature values once in 100,000 pairs.
 LEAST_AGREEMENT = 0.56
 SURE_AGREEMENT = 0.5  # the same for once in ten million pairs
-SKETCH = "struct<n:long,set_id:long,bands:array<long>,signature:binary>"
+FEW_NEW = 0.1  # rounds end when one finds fewer links than this share of all links so far
+SKETCH = "struct<n:long,digest:binary,bands:array<long>,signature:binary>"
 
 
-def sketch(runs: np.ndarray) -> tuple[int | None, np.ndarray, bytes]:
-    """Identity, band keys and one-byte signature values of a sorted set of run hashes."""
+def sketch(runs: np.ndarray) -> tuple[bytes | None, np.ndarray, bytes]:
+    """Digest, band keys and one-byte signature values of a sorted set of run hashes."""
     if not len(runs):
         return None, np.zeros(0, np.int64), b""
     least = np.full(HASHES, (1 << 64) - 1, np.uint64)
@@ -48,22 +50,21 @@ def sketch(runs: np.ndarray) -> tuple[int | None, np.ndarray, bytes]:
     for k in range(ROWS):
         keys = mix(keys + banded[:, k])
     signature = (mix(np.concatenate([least, greatest])) >> np.uint64(56)).astype(np.uint8).tobytes()
-    set_id = int.from_bytes(hashlib.blake2b(runs.tobytes(), digest_size=8).digest(), "little", signed=True)
-    return set_id, keys.view(np.int64), signature
+    return hashlib.blake2b(runs.tobytes(), digest_size=16).digest(), keys.view(np.int64), signature
 
 
 def _sketches(texts: pa.Array) -> pa.Array:
     data, at = text_buffers(texts)
-    n, ids, bands, signatures = [], [], [], []
+    n, digests, bands, signatures = [], [], [], []
     for a, b in zip(at, at[1:]):
         runs = shingles(words_hashed(data[a:b]))
-        set_id, keys, signature = sketch(runs)
+        digest, keys, signature = sketch(runs)
         n.append(len(runs))
-        ids.append(set_id)
+        digests.append(digest)
         bands.append(keys)
         signatures.append(signature)
-    columns = [pa.array(n, pa.int64()), pa.array(ids, pa.int64()), pa.array(bands, pa.list_(pa.int64())), pa.array(signatures, pa.binary())]
-    return pa.StructArray.from_arrays(columns, names=["n", "set_id", "bands", "signature"])
+    columns = [pa.array(n, pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(signatures, pa.binary())]
+    return pa.StructArray.from_arrays(columns, names=["n", "digest", "bands", "signature"])
 
 
 def _by_cell(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -220,26 +221,48 @@ def _all_links(batches):
             yield _as_links(links)
 
 
-def _cells(members: DataFrame, *columns: str) -> DataFrame:
-    """Members of buckets that hold several components, by cell.
+def _near_cells(members: DataFrame, turn: int) -> DataFrame:
+    """Members of buckets that hold several components, each in one cell of its bucket.
 
-    Buckets over ``CELL`` members are split into blocks, and every two blocks meet in one cell.
+    A bucket over ``CELL`` members has several cells, and every ``turn`` deals its members anew.
     """
     crowd = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("component").alias("lo"), F.max("component").alias("hi"))
-    open_buckets = crowd.where("lo <> hi").select("bucket", F.ceil(F.col("size") / CELL).cast("int").alias("blocks"))
-    split = members.join(open_buckets, "bucket").withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
-    split = split.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    open_buckets = crowd.where("lo <> hi").select("bucket", F.ceil(F.col("size") / CELL).alias("cells"))
+    dealt = members.join(stored(members.sparkSession, open_buckets, "open-buckets"), "bucket")
+    place = F.pmod(F.xxhash64(F.lit(turn), "set_id"), F.col("cells"))
+    return dealt.select(F.xxhash64("bucket", place).alias("cell"), "set_id", "component", "signature")
+
+
+def _all_cells(members: DataFrame) -> DataFrame:
+    """Cells in which every two members of a bucket meet that belong to different components.
+
+    Buckets over ``CELL`` members are split into blocks, and two blocks meet in one cell. The members
+    of the bucket's largest component have blocks of their own, which need not meet each other.
+    """
+    parts = members.groupBy("bucket", "component").agg(F.count("*").alias("c"))
+    crowd = parts.groupBy("bucket").agg(F.sum("c").alias("size"), F.max(F.struct("c", "component")).alias("main"), F.count("*").alias("kinds"))
+    in_main = F.when(F.col("size") > CELL, F.col("main.c")).otherwise(0)
+    open_buckets = crowd.where("kinds > 1").select(
+        "bucket", F.col("main.component").alias("main"), F.ceil(in_main / CELL).cast("int").alias("main_blocks"),
+        F.ceil((F.col("size") - in_main) / CELL).cast("int").alias("blocks"),
+    )
+    split = members.join(stored(members.sparkSession, open_buckets, "open-buckets"), "bucket")
+    of_main = (F.col("main_blocks") > 0) & (F.col("component") == F.col("main"))
+    number = F.xxhash64("set_id")
+    block = F.when(of_main, F.col("blocks") + F.pmod(number, "main_blocks")).otherwise(F.pmod(number, "blocks")).cast("int")
+    last = F.col("blocks") - 1 + F.when(of_main, 0).otherwise(F.col("main_blocks"))
+    split = split.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), last)))
     cell = F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("cell")
-    return split.select(cell, "set_id", "component", *columns)
+    return split.select(cell, "set_id", "component", "block", "signature")
 
 
 def _sorted_cells(rows: DataFrame) -> DataFrame:
     return rows.repartition("cell").sortWithinPartitions("cell")
 
 
-def _best_links(members: DataFrame, texts: DataFrame) -> DataFrame:
+def _best_links(members: DataFrame, texts: DataFrame, turn: int) -> DataFrame:
     """True links of sets to the most similar other set, which connect most of each group."""
-    cells = _sorted_cells(_cells(members, "signature"))
+    cells = _sorted_cells(_near_cells(members, turn))
     pairs = cells.mapInArrow(_likely_partners, "cell long, a long, b long, agree int, of_a long, of_b long")
     pairs = pairs.groupBy("a").agg(F.max(F.struct("agree", "b", "cell", "of_a", "of_b")).alias("p")).select("a", "p.*")
     side = lambda set_id, component, partner: F.struct(
@@ -254,11 +277,35 @@ def _best_links(members: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _other_links(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Every true link that still connects two components."""
-    cells = _cells(members, "block", "signature").join(texts, "set_id")
+    cells = _all_cells(members).join(texts, "set_id")
     cells = cells.select("cell", "set_id", "component", "block", "signature", "text")
     return _sorted_cells(cells).mapInArrow(_all_links, "a long, b long")
 
 
+def _row_key(doc_id: Column, text: Column) -> Column:
+    """128 bits that name a row by its id and text."""
+    return F.unhex(F.md5(F.concat_ws(" ", F.coalesce(doc_id.cast("string"), F.lit("-")), text)))
+
+
+def _components(spark: SparkSession, sets: DataFrame, texts: DataFrame, entries: DataFrame) -> DataFrame:
+    """(set_id, component) of all sets that are linked with another one."""
+    signed = entries.join(sets.select("set_id", "signature"), "set_id")
+    labels = spark.createDataFrame([], "set_id long, component long")
+
+    def linked(find, *turn) -> tuple[DataFrame, int]:
+        members = signed.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+        links = stored(spark, find(members, texts, *turn), "links")
+        stars = labels.select(F.col("set_id").alias("a"), F.col("component").alias("b"))
+        found = links.count()
+        return (connected_components(stars.union(links)).toDF("set_id", "component") if found else labels), found
+
+    total, turn, found = 0, 0, 1
+    while found > FEW_NEW * total:
+        labels, found = linked(_best_links, turn)
+        total, turn = total + found, turn + 1
+    return linked(_other_links)[0]
+
+
 def near_duplicates(
     df: DataFrame, id_col: str = "doc_id", text_col: str = "text", size_into: str = "n_shingles", into: str = "component_id",
     first_into: str | None = None,
@@ -276,41 +323,24 @@ def near_duplicates(
     """
     spark = df.sparkSession
     doc_id, text = df[id_col].cast("long"), df[text_col]
-    found = df.select(doc_id.alias("doc_id"), F.xxhash64(doc_id, text).alias("row"), F.arrow_udf(_sketches, SKETCH).asNondeterministic()(text).alias("s"))
+    found = df.select(doc_id.alias("doc_id"), _row_key(doc_id, text).alias("row"), F.arrow_udf(_sketches, SKETCH).asNondeterministic()(text).alias("s"))
     rows = stored(spark, found.select("doc_id", "row", "s.*"), "sketches")
-    sets = stored(
-        spark,
-        rows.where("n > 0").groupBy("set_id").agg(
-            F.min("doc_id").alias("least_id"), F.min("row").alias("row"), F.first("n").alias("n"),
-            F.first("bands").alias("bands"), F.first("signature").alias("signature"),
-        ),
-        "sketch-sets",
+    sets = rows.where("n > 0").groupBy("digest").agg(
+        F.min("doc_id").alias("least_id"), F.min("row").alias("row"), F.first("bands").alias("bands"), F.first("signature").alias("signature")
     )
+    sets = stored(spark, sets.withColumn("set_id", F.monotonically_increasing_id()), "sketch-sets")
     entries = sets.select("set_id", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("c")).where("c > 1").select("bucket")
-    entries = stored(spark, entries.join(shared, "bucket"), "sketch-buckets")
+    entries = stored(spark, entries.join(stored(spark, shared, "shared-buckets"), "bucket"), "sketch-buckets")
     candidates = sets.join(entries.select("set_id").distinct(), "set_id", "left_semi").select("set_id", "row")
-    texts = df.select(F.xxhash64(doc_id, text).alias("row"), text.alias("text")).join(candidates, "row")
+    texts = df.select(_row_key(doc_id, text).alias("row"), text.alias("text")).join(candidates, "row")
     texts = stored(spark, texts.select("set_id", "text").dropDuplicates(["set_id"]), "candidate-texts")
 
-    links, labels = None, None
-    for find in (_best_links, _best_links, _other_links):
-        members = entries.join(sets.select("set_id", "signature"), "set_id")
-        if labels is None:
-            members = members.withColumn("component", F.col("set_id"))
-        else:
-            members = members.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
-                "component", F.coalesce("component", "set_id")
-            )
-        new = stored(spark, find(members, texts), "links")
-        links = new if links is None else links.union(new)
-        labels = connected_components(links)
-
-    classes = sets.select("set_id", "least_id").join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
-    classes = classes.withColumn("component", F.coalesce("component", "set_id"))
-    least = classes.groupBy("component").agg(F.min("least_id").alias("id"))
-    ids = classes.join(least, "component").select("set_id", "id", "component")
-    labelled = rows.select("doc_id", "row", "n", "set_id").join(ids, "set_id", "left")
+    linked = sets.select("set_id", "least_id").join(_components(spark, sets, texts, entries), "set_id")
+    least = stored(spark, linked.groupBy("component").agg(F.min("least_id").alias("id")), "least-ids")
+    ids = sets.select("digest", "set_id", "least_id").join(linked.join(least, "component").select("set_id", "component", "id"), "set_id", "left")
+    ids = ids.select("digest", F.coalesce("id", "least_id").alias("id"), F.coalesce("component", "set_id").alias("component"))
+    labelled = rows.select("doc_id", "row", "n", "digest").join(ids, "digest", "left")
     result = labelled.groupBy("row").agg(
         F.first("n").alias(size_into), F.first(F.when(F.col("n") > 0, F.col("id")).otherwise(F.col("doc_id"))).alias(into)
     )
@@ -319,7 +349,7 @@ def near_duplicates(
         firsts = labelled.where("n > 0").groupBy("component").agg(F.min(order)["row"].alias("row"))
         result = result.join(firsts.select("row", F.lit(True).alias(first_into)), "row", "left")
     key = fresh_name(df, "row_key")
-    out = df.drop(size_into, into, *filter(None, [first_into])).withColumn(key, F.xxhash64(F.col(id_col).cast("long"), F.col(text_col)))
+    out = df.drop(size_into, into, *filter(None, [first_into])).withColumn(key, _row_key(F.col(id_col).cast("long"), F.col(text_col)))
     out = out.join(result.withColumnRenamed("row", key), key)
     if first_into:  # rows with equal ids and texts share a key, by which the join has already dealt them
         copy = F.row_number().over(Window.partitionBy(key).orderBy(key))

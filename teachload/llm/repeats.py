@@ -178,11 +178,13 @@ def _passages(batches):
 def repeated_spans(rows: DataFrame) -> DataFrame:
     """(row, start, end) of stretches that lie in repeated passages, from (row long, text string).
 
-    Spans of one row may touch or overlap; together they cover exactly the repeated bytes.
+    Spans of one row may touch or overlap; together they cover exactly the repeated bytes. Counts by
+    anchor are stored before they are joined: Spark splits a hot key only where both sides of a join
+    come straight from a shuffle.
     """
     spark = rows.sparkSession
     found = stored(spark, rows.mapInArrow(_anchor_rows, "row long, at int, gram long, around long, after int"), "anchors")
-    again = found.groupBy("gram").agg(F.count("*").alias("c")).where("c > 1").select("gram")
+    again = stored(spark, found.groupBy("gram").agg(F.count("*").alias("c")).where("c > 1").select("gram"), "repeated-anchors")
     shared = stored(spark, found.join(again, "gram", "left_semi"), "shared-anchors")
     kinds = shared.groupBy("gram", "around").agg(F.count("*").alias("n"), F.min(F.struct("row", "at", "after")).alias("p"))
     kinds = stored(spark, kinds.select("gram", "around", "n", "p.*"), "anchor-surroundings")
@@ -190,7 +192,7 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
     whole = shared.join(kinds.where("n > 1").select("gram", "around"), ["gram", "around"], "left_semi").select(
         "row", F.greatest(F.col("at") - BEFORE, F.lit(0)).alias("start"), (F.col("at") + F.col("after")).alias("end")
     )
-    open_grams = kinds.groupBy("gram").agg(F.count("*").alias("crowd")).where("crowd > 1")
+    open_grams = stored(spark, kinds.groupBy("gram").agg(F.count("*").alias("crowd")).where("crowd > 1"), "open-anchors")
     bytes_ = F.col("text").cast("binary")
     begin = F.greatest(F.col("at") - BEFORE, F.lit(0))
     suffixes = kinds.join(open_grams, "gram").join(rows, "row").select(
