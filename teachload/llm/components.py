@@ -13,17 +13,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each pass links the neighbours of a node to the least of them, first the larger neighbours, then
     the smaller ones. Passes repeat until the edges form stars, about as often as the logarithm of
-    the largest component. The least neighbours are stored before they are joined to the edges, so
-    that Spark can split the edges of a node that has very many.
+    the largest component. A pass joins each edge to one minimum; the edges of a node pass through one
+    task as a stream, so a node with very many takes time but no memory.
     """
     spark = edges.sparkSession
     edges = edges.where("a <> b")
     before = None
     while True:
         both = edges.union(edges.select("b", "a")).toDF("a", "b")
-        least = stored(spark, both.groupBy("a").agg(F.least("a", F.min("b")).alias("m")), "least-neighbours")
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b")
-        down = stored(spark, large.groupBy("a").agg(F.min("b").alias("m")), "least-neighbours")
+        down = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(down, "a").select(
             F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e")
         ).select("e.*").where("a <> b").distinct()

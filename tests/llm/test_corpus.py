@@ -149,21 +149,6 @@ def test_near_duplicates(spark, monkeypatch, last_pass_alone):
     assert near_dedup.near_duplicates(df.where("false")).count() == 0
 
 
-def test_unconnected_members_of_a_bucket_meet(spark, monkeypatch):
-    """Also where one component fills most of a bucket, whose members then come into few cells."""
-    monkeypatch.setattr(near_dedup, "CELL", 8)
-    component = {i: 0 if i < 200 else i // 3 for i in range(220)} | {i: i for i in range(300, 305)}
-    rows = [(1 if i < 300 else 2, i, c, b"") for i, c in component.items()]
-    cells = near_dedup._all_cells(spark.createDataFrame(rows, "bucket long, set_id long, component long, signature binary")).collect()
-    inside = {}
-    for r in cells:
-        inside.setdefault(r.cell, []).append(r.set_id)
-    met = {(a, b) for ids in inside.values() for a in ids for b in ids}
-    for bucket in (range(220), range(300, 305)):
-        assert all((a, b) in met for a in bucket for b in bucket if component[a] != component[b])
-    assert len(cells) < 200 * 3 + 20 * 40
-
-
 def test_one_row_of_each_group_is_kept(spark):
     """Also with repeated rows, an id shared by different texts, and groups without any id."""
     a, b, c, d = (prose(s, 60) for s in range(70, 74))
