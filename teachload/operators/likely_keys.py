@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from teachload.functions import nullif_blank
@@ -33,7 +33,8 @@ def one_edit_apart(left: DataFrame, right: DataFrame) -> DataFrame:
     longest = b.agg(F.max(F.length("right")).alias("longest"))
     a = a.join(F.broadcast(longest), F.length("left") <= F.col("longest") + 1).select("left")  # a single row
     forms = lambda df, c: df.select(c, F.explode(_one_edit_forms(F.col(c))).alias("form"))
-    met = forms(a, "left").join(forms(b, "right"), "form").select("left", "right").distinct()
+    # A key has about two forms for each character, which size estimates leave out; never broadcast them.
+    met = forms(a, "left").hint("merge").join(forms(b, "right"), "form").select("left", "right").distinct()
     return met.where(F.levenshtein("left", "right", 1) == 1)
 
 
@@ -48,5 +49,5 @@ def likely_faculty_ids(sections: DataFrame, faculty: DataFrame) -> DataFrame:
         F.count("*").alias("sections"))
     unknown = used.join(known, F.col("unknown_id") == F.col("id"), "left_anti")
     pairs = one_edit_apart(unknown.select("unknown_id"), known).toDF("unknown_id", "likely_id")
-    count = pairs.groupBy("unknown_id").agg(F.count("*").alias("candidates"))
-    return pairs.join(unknown, "unknown_id").join(count, "unknown_id").select("unknown_id", "likely_id", "sections", "candidates")
+    candidates = F.count("*").over(Window.partitionBy("unknown_id")).alias("candidates")
+    return pairs.join(unknown, "unknown_id").select("unknown_id", "likely_id", "sections", candidates)
