@@ -56,3 +56,8 @@ def test_the_many_forms_of_keys_are_never_broadcast(spark):
     df = one_edit_apart(keys, keys)
     df.collect()  # adaptive execution may still change the join
     assert "BroadcastHashJoin" not in plan_text(df)
+
+
+def test_overlaps_meet_the_log_before_their_texts_are_made(spark, data_root):
+    text = plan_text(jobs.time_overlaps_new(spark, f"{data_root}/sf0.001"))
+    assert text.index("AS Details") < text.index("LeftAnti")  # plans list the last step first
