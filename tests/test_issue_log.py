@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from teachload.plans import jobs, log_reports
 from teachload.session import new_work_dir
-from teachload.sources.issue_log import IssueLog
+from teachload.sources.issue_log import IssueLog, _numbered
 from teachload.sources.schemas import ISSUE_LOG, ISSUE_REVIEWS, ISSUES, LOG_COLUMNS
 from teachload.sources.tables import table_path
 
@@ -180,3 +180,16 @@ def test_summary_through_reviews_and_a_run(spark, data_root):
     new = count(jobs.validation_run(spark, tables, "2026-01-05 06:00:00"))
     total = {k: stages["reviewed"].get(k, 0) + new.get(k, 0) for k in stages["reviewed"] | new}
     assert stages["appended"] == total
+
+
+def test_findings_are_numbered_where_they_are(spark):
+    """Only the offsets of files move, however large the findings are."""
+    staged = _issues(spark, 4).selectExpr("*", "localtimestamp() DetectedOn", "left(Details, 1) file_path", "substr(RowKey, 2)::long row_index")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        df = _numbered(staged, spark.createDataFrame([("d", 10)], "file_path string, offset long"), 1)
+        assert "BroadcastHashJoin" in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert {(r.IssueID, r.RowKey) for r in df.collect()} == {(11 + i, f"K{i}") for i in range(4)}
