@@ -61,3 +61,8 @@ def test_the_many_forms_of_keys_are_never_broadcast(spark):
 def test_overlaps_meet_the_log_before_their_texts_are_made(spark, data_root):
     text = plan_text(jobs.time_overlaps_new(spark, f"{data_root}/sf0.001"))
     assert text.index("AS Details") < text.index("LeftAnti")  # plans list the last step first
+
+
+def test_conflict_summary_curates_the_sections_once(spark, data_root):
+    files = jobs.overload_conflict_summary(spark, f"{data_root}/sf0.001").inputFiles()
+    assert files and not any("assignments" in f for f in files)
