@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from teachload.llm import bpe, decontaminate, near_dedup, pii, quality
-from teachload.llm.columns import fresh_name, ship_package, stored
+from teachload.llm.columns import fresh_name, stored
 from teachload.llm.queries import tokenizer_file
+from teachload.session import ship_package
 from teachload.sources.tables import table_path
 
 

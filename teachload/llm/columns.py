@@ -2,16 +2,9 @@
 
 from __future__ import annotations
 
-import functools
-import os
-import tempfile
-import zipfile
-
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import teachload
 from teachload.session import new_work_dir
 
 
@@ -38,17 +31,3 @@ def stored(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     path = new_work_dir(spark, purpose)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-@functools.lru_cache(maxsize=None)
-def ship_package(context: SparkContext) -> None:
-    """Send this package's modules to the executors, for clusters where it is not installed."""
-    root = os.path.dirname(teachload.__file__)
-    archive = os.path.join(tempfile.mkdtemp(prefix="teachload-"), "teachload_modules.zip")
-    with zipfile.ZipFile(archive, "w") as out:
-        for folder, _, names in os.walk(root):
-            for n in names:
-                if n.endswith(".py"):
-                    path = os.path.join(folder, n)
-                    out.write(path, os.path.join("teachload", os.path.relpath(path, root)))
-    context.addPyFile(archive)

@@ -16,8 +16,8 @@ from teachload.llm import (
     bpe, decontaminate, fill_in_middle, language, near_dedup, pii, quality, repeats, token_counts, token_store, toxicity,
     vector_codes, warc,
 )
-from teachload.llm.columns import ship_package, stored
-from teachload.session import new_work_dir
+from teachload.llm.columns import stored
+from teachload.session import new_work_dir, ship_package
 from teachload.sources.tables import table_path
 
 

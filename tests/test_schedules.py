@@ -203,6 +203,17 @@ def test_staffing_plan_keeps_limits_and_leaves_no_one_to_ask(spark, tables, fold
     assert folder != "crowded" or (max(map(len, given.values())) > 1 and any(able[s] for s in left))
 
 
+def test_staffing_in_small_parts(spark, tables, monkeypatch):
+    """The laws also hold, and the lists stay the same, when a department's people and needs are split."""
+    s, f, c, a = crowded_tables(spark).values()
+    flagged = curate.store_flagged(s, f, c, new_work_dir(spark, "flagged"))
+    whole = spark_rows(staffing.staffing_shortlist(flagged, f, a, 2))
+    monkeypatch.setattr(staffing, "PEOPLE_IN_PART", 2)
+    monkeypatch.setattr(staffing, "NEEDS_IN_PART", 9)
+    assert spark_rows(staffing.staffing_shortlist(flagged, f, a, 2)) == whole
+    test_staffing_plan_keeps_limits_and_leaves_no_one_to_ask(spark, tables, "crowded")
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_department_term_monitor(spark, tables, folder):
     s, f, c = (read(spark, tables[folder], n) for n in ("assignments", "faculty", "courses"))
