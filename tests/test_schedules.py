@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import os
 import random
 import re
 from collections import Counter, defaultdict
@@ -214,6 +215,22 @@ def test_staffing_in_small_parts(spark, tables, monkeypatch):
     test_staffing_plan_keeps_limits_and_leaves_no_one_to_ask(spark, tables, "crowded")
 
 
+def test_staffing_plan_stores_no_pairs(spark):
+    """Invented tables in which each of 60 people can take each of 50 needs."""
+    day = dt.date(2024, 1, 8)
+    rows = {
+        "assignments": [(f"S{i}", None, "C", "Winter 2024", "M 9:00-10:00", "2", day, day + dt.timedelta(days=i + 1)) for i in range(50)],
+        "faculty": [(f"F{i}", "", "", "", "Math", "", "", "", 9, "") for i in range(60)],
+        "courses": [("C", "", "Math", 3, 3, "", "")],
+        "availability": [(f"F{i}", "Mon", "8:00", "18:00") for i in range(60)],
+    }
+    s, f, c, a = (spark.createDataFrame(values, SCHEMAS[name]) for name, values in rows.items())
+    work = new_work_dir(spark, "plan")
+    plan = staffing_plan(curate.store_flagged(s, f, c, new_work_dir(spark, "flagged")), f, a, work).collect()
+    assert len({r.faculty_key for r in plan} - {None}) == 50
+    assert sum(spark.read.parquet(p.path).count() for p in os.scandir(work)) < 50 * 60 / 10
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_department_term_monitor(spark, tables, folder):
     s, f, c = (read(spark, tables[folder], n) for n in ("assignments", "faculty", "courses"))
