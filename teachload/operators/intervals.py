@@ -80,27 +80,33 @@ def _without_idle_bins(x: DataFrame, y: DataFrame) -> DataFrame:
     return small.union(larger.join(long_keys, (F.col("y__k") == F.col("k")) & (size("y__bin") == F.col("size")), "left_semi"))
 
 
-def join_bin_sides(
-    x: DataFrame, y: DataFrame, cols: list[str], id_col: str, start_col: str, end_col: str
-) -> DataFrame:
-    """Join the sides on (key, bin); each overlapping pair meets once, oriented a.id < b.id."""
+def meets_later(id_col: str, start_col: str, end_col: str) -> Column:
+    """Whether row ``y`` starts inside the range of row ``x``; of equal starts the greater id is the later one."""
     xs, ys = F.col(f"x_{start_col}"), F.col(f"y_{start_col}")
     xid, yid = F.col(f"x_{id_col}"), F.col(f"y_{id_col}")
-    later = (ys > xs) | ((ys == xs) & (xid < yid))
-    cond = (
-        (F.col("x__k") == F.col("y__k")) & (F.col("x__bin") == F.col("y__bin"))
-        & later & (xid != yid) & (ys < F.col(f"x_{end_col}"))
-    )
-    # Both sides are fact-sized; never let a compressed-file estimate broadcast one of them.
-    pairs = x.hint("merge").join(y, cond, "inner")
-    x_first = xid < yid
-    out = [F.col("x__k").alias("_k")]
+    return ((ys > xs) | ((ys == xs) & (xid < yid))) & (xid != yid) & (ys < F.col(f"x_{end_col}"))
+
+
+def oriented(pairs: DataFrame, key: Column, cols: list[str], id_col: str) -> DataFrame:
+    """Pairs of rows ``x`` and ``y`` as ``a`` and ``b`` with a.id < b.id."""
+    x_first = F.col(f"x_{id_col}") < F.col(f"y_{id_col}")
+    out = [key.alias("_k")]
     for c in cols:
         out.append(F.when(x_first, F.col(f"x_{c}")).otherwise(F.col(f"y_{c}")).alias(f"a_{c}"))
         out.append(F.when(x_first, F.col(f"y_{c}")).otherwise(F.col(f"x_{c}")).alias(f"b_{c}"))
     return pairs.select(*out)
 
 
+def join_bin_sides(
+    x: DataFrame, y: DataFrame, cols: list[str], id_col: str, start_col: str, end_col: str
+) -> DataFrame:
+    """Join the sides on (key, bin); each overlapping pair meets once, oriented a.id < b.id."""
+    same_bin = (F.col("x__k") == F.col("y__k")) & (F.col("x__bin") == F.col("y__bin"))
+    # Both sides are fact-sized; never let a compressed-file estimate broadcast one of them.
+    pairs = x.hint("merge").join(y, same_bin & meets_later(id_col, start_col, end_col), "inner")
+    return oriented(pairs, F.col("x__k"), cols, id_col)
+
+
 def overlap_pairs(
     df: DataFrame,
     key: Column,

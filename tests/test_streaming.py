@@ -9,7 +9,7 @@ import pytest
 from teachload.operators.rules import time_overlaps
 from teachload.session import new_work_dir
 from teachload.sources.tables import scan_table
-from teachload.streaming.overlaps import start_overlap_detection
+from teachload.streaming.overlaps import GROUPS, start_overlap_detection
 from teachload.streaming.row_checks import row_check_findings, start_row_checks
 
 PARTS = 4
@@ -55,3 +55,12 @@ def test_overlap_detection_restart(spark, data_root, salts):
 
     got = _stream_in_two_sessions(spark, tables, start)
     assert _rows(got) == _rows(time_overlaps(scan_table(spark, tables, "assignments")))
+
+
+def test_overlap_state_is_packed(spark, data_root):
+    """The state store holds one entry for a group of people, not several for each section."""
+    work = new_work_dir(spark, "stream-state")
+    q = start_overlap_detection(spark, f"{data_root}/sf0.001", f"{work}/sink", f"{work}/checkpoint", "assignments.parquet")
+    q.awaitTermination()
+    entries = max(o["numRowsTotal"] for p in q.recentProgress for o in p["stateOperators"])
+    assert 0 < entries <= GROUPS < scan_table(spark, f"{data_root}/sf0.001", "assignments").count()
