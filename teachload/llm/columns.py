@@ -1,7 +1,9 @@
-"""Shared column helpers: local bindings in expressions and stored intermediate tables."""
+"""Shared column helpers: local bindings in expressions, stored intermediate tables and sums of vectors."""
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,3 +33,17 @@ def stored(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     path = new_work_dir(spark, purpose)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def vector_sums(rows: DataFrame, *keys: str) -> pa.Table:
+    """One row for each combination of ``keys``: its ``values`` added up place by place.
+
+    ``values`` holds numbers of 4 bytes each and comes back with 8 bytes each.
+    """
+
+    def total(group: pa.Table) -> pa.Table:
+        sums = sum(np.frombuffer(v.as_buffer(), np.float32).astype(float) for v in group["values"])
+        place = group.schema.get_field_index("values")
+        return group.slice(0, 1).set_column(place, "values", pa.array([sums.tobytes()], pa.binary()))
+
+    return rows.groupBy(*keys).applyInArrow(total, rows.schema).toArrow().sort_by([(k, "ascending") for k in keys])

@@ -2,7 +2,7 @@
 
 Texts become counts of hashed letter triples. A linear support vector machine separates the
 families; within a family, one machine for each pair of languages votes. The machines are fitted
-on a bounded sample of labelled rows, prediction reads every whole text.
+on the mean vectors of groups that hold all labelled texts, prediction reads every whole text.
 """
 
 from __future__ import annotations
@@ -12,9 +12,10 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from teachload.llm.columns import vector_sums
 from teachload.llm.word_hashes import text_buffers
 
 # Families of the language codes; a code that is not listed forms a family of its own.
@@ -96,28 +97,34 @@ class LanguageModel:
         return lang, float(score * (votes[lang] / (len(votes) - 1) if len(votes) > 1 else 1.0))
 
 
-def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = 400) -> LanguageModel | None:
-    """Fit on at most ``per_language`` rows of each language, chosen by a hash of the text.
+def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", groups: int = 16) -> LanguageModel | None:
+    """Fit on all rows with a language and a text.
 
-    Rows without a language or without text are not used. Only feature vectors of fixed size reach
-    the driver. With no labelled rows at all there is nothing to learn and the result is None.
+    The texts of each language are dealt into ``groups`` by a hash, and the machines separate the mean
+    vectors of these groups. So every text counts, while only vectors of fixed size reach the driver.
+    With no labelled rows at all there is nothing to learn and the result is None.
     """
 
-    @F.arrow_udf("array<float>")
-    def vectors(texts: pa.Array) -> pa.Array:
-        data, at = text_buffers(texts)
-        return pa.array([features(data[a:b]).astype(np.float32) for a, b in zip(at, at[1:])], pa.list_(pa.float32()))
-
-    rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang is not null and length(text) > 0")
-    hashed = rows.select("lang", F.xxhash64("text").alias("h"))
-    order = F.row_number().over(Window.partitionBy("lang").orderBy("h"))  # cut to the limit before the shuffle
-    chosen = hashed.withColumn("place", order).where(F.col("place") <= per_language).select("lang", "h").distinct()
-    sample = rows.withColumn("h", F.xxhash64("text")).join(chosen, ["lang", "h"]).dropDuplicates(["lang", "h"])
-    found = sample.select("lang", "h", vectors("text").alias("v")).toArrow().sort_by([("lang", "ascending"), ("h", "ascending")])
+    def sums(batches):
+        found = {}
+        for batch in batches:
+            data, at = text_buffers(batch.column(2))
+            for lang, part, a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), at, at[1:]):
+                if (lang, part) not in found:
+                    found[lang, part] = np.zeros(1 << BITS)
+                found[lang, part] += features(data[a:b])
+        for (lang, part), v in found.items():
+            values = pa.array([v.astype(np.float32).tobytes()], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([part], pa.int64()), values], ["lang", "part", "values"])
+
+    part = F.pmod(F.xxhash64(text_col), F.lit(groups)).cast("long")
+    rows = labelled.select(F.col(lang_col).alias("lang"), part.alias("part"), F.col(text_col).alias("text"))
+    rows = rows.where("lang is not null and length(text) > 0")
+    found = vector_sums(rows.mapInArrow(sums, "lang string, part long, values binary"), "lang", "part")
     if not found.num_rows:
         return None
-    x = found["v"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(found.num_rows, -1)
-    return LanguageModel(x.astype(float), found["lang"].to_pylist())
+    x = np.array([np.frombuffer(v.as_buffer()) for v in found["values"]])
+    return LanguageModel(x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9), found["lang"].to_pylist())
 
 
 def has_letter(text: str) -> bool:

@@ -48,7 +48,7 @@ def words(text: str) -> list[str]:
 
 
 def in_groups(texts, size: int = 64, longest: int = 1 << 20):
-    """Lists of up to ``size`` neighbouring texts; a list ends early once it holds ``longest`` characters."""
+    """Lists of up to ``size`` neighbouring texts; a list ends early once it holds ``longest`` characters (or words)."""
     group, length = [], 0
     for t in texts:
         group.append(t)

@@ -3,7 +3,7 @@
 A word is embedded as the sum of three vectors, found by hashes of the whole word and of its first
 four and six bytes, so inflected forms of a stem resemble each other. Filters of one to three words
 slide over the text, each keeps its highest value, and a logistic unit weighs those values. The
-network is fitted in numpy on a bounded sample of labelled texts; scoring reads every whole text.
+network is fitted on all labelled texts, by tasks whose changes are averaged; scoring reads every whole text.
 Which value counts as toxic is calibrated for each language, recognised from the text itself.
 """
 
@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from teachload.llm import language
-from teachload.llm.columns import stored
+from teachload.llm.columns import stored, vector_sums
+from teachload.llm.segments import in_groups
 from teachload.llm.word_hashes import BLOCK, LOWER, Hasher, text_buffers
 
 BITS = 15
@@ -103,18 +104,28 @@ class ToxicityModel:
     def language_of(self, data: np.ndarray) -> str | None:
         return self.languages.predict(language.features(data))[0] if self.languages else None
 
-    def calibrate(self, outputs: np.ndarray, langs: list[str | None], share: float = 0.99, prior: int = 50) -> None:
-        """Set the limits so that about ``share`` of clean texts stay below them in every language.
+    def calibrate(self, clean: DataFrame, share: float = 0.99, prior: int = 50) -> None:
+        """Set the limits so that about ``share`` of the clean texts stay below them in every language.
 
-        A language's own limit counts by its number of texts, the common one as ``prior`` texts. No
-        limit lies below even odds.
+        ``clean`` holds the ``words`` and the recognised ``lang`` of each text. A language's own limit
+        counts by its number of texts, the common one as ``prior`` texts. No limit lies below even odds.
         """
-        if not len(outputs):
-            return
-        self.limit = max(0.0, float(np.quantile(outputs, share)))
-        for lang in sorted({x for x in langs if x is not None}):
-            own = outputs[[x == lang for x in langs]]
-            self.limits[lang] = (len(own) * max(0.0, float(np.quantile(own, share))) + prior * self.limit) / (len(own) + prior)
+
+        @F.arrow_udf("double")
+        def outputs(words: pa.Array) -> pa.Array:
+            return pa.array([self.output(w) for w in _words(words)], pa.float64())
+
+        # Rounded, so that there are few different values to keep.
+        found = clean.select("lang", F.round(outputs.asNondeterministic()("words"), 3).alias("x"))
+        found = found.groupBy("lang", "x").agg(F.count(F.lit(1)).alias("n"))
+        found = found.rollup("lang").agg(
+            F.grouping("lang").alias("all"), F.sum("n").alias("n"), F.percentile("x", F.lit(share), F.col("n")).alias("limit")
+        ).where("limit is not null").orderBy(F.desc("all"), "lang").collect()
+        for r in found:
+            if r["all"]:
+                self.limit = max(0.0, r["limit"])
+            elif r["lang"] is not None:
+                self.limits[r["lang"]] = (r["n"] * max(0.0, r["limit"]) + prior * self.limit) / (r["n"] + prior)
 
     def score(self, data: np.ndarray) -> float:
         """From 0 to 1 for one whole text in UTF-8; the limit of its language becomes 0.7."""
@@ -122,52 +133,70 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(odds + np.log(TOXIC_AT / (1 - TOXIC_AT)), -50, 50))))
 
 
-def fit_network(
-    texts: list[np.ndarray], toxic: np.ndarray, dimension: int = 8, n_filters: int = 6, passes: int = 12, batch: int = 32,
-    rate: float = 0.07, dropout: float = 0.5, least_texts: int = 5, seed: int = 7,
-) -> ToxicityModel:
-    """Fit by gradient steps on batches; words are dropped at random so that no single one decides.
+@dataclass
+class Fitting:
+    """A network while it is fitted, with the sums of squared gradients that shorten its later steps."""
 
-    Ids found in fewer than ``least_texts`` texts keep a zero vector, as one of them says nothing.
-    """
-    r = np.random.default_rng(seed)
-    met = np.zeros(PAD + 1, int)
-    for t in texts:
-        met[np.unique(t)] += 1
-    known = met >= least_texts
-    texts = [np.where(known[t], t, np.uint16(PAD)) for t in texts]
-    vectors = np.where(known[:, None], r.normal(0, 0.1, (PAD + 1, dimension)), 0).astype(np.float32)
-    vectors[PAD] = 0
-    filters = {w: r.normal(0, 0.5, (w, dimension, n_filters)).astype(np.float32) for w in WIDTHS}
-    total = n_filters * len(WIDTHS)
-    offsets, weights, bias = np.zeros(total), r.normal(0, 0.5, total), np.zeros(1)
-    dense = [*filters.values(), offsets, weights, bias]
-    seen = [np.full(p.shape, 1e-2) for p in dense]
-    seen_vectors = np.full(PAD + 1, 1e-2)
-    share = np.where(toxic, 0.5 / max(toxic.mean(), 1e-9), 0.5 / max(1 - toxic.mean(), 1e-9))
-    for _ in range(passes):
-        order = r.permutation(len(texts))
-        for at in range(0, len(order), batch):
-            chosen = order[at : at + batch]
-            ids, start, end = padded([texts[i] for i in chosen])
+    vectors: np.ndarray
+    seen_vectors: np.ndarray
+    dense: list[np.ndarray]  # the filters of each width, offsets, weights, bias
+    seen: list[np.ndarray]
+
+    @classmethod
+    def begin(cls, known: np.ndarray, dimension: int, n_filters: int, r: np.random.Generator) -> Fitting:
+        """Random parameters; words that are not ``known`` keep a zero vector."""
+        vectors = np.where(known[:, None], r.normal(0, 0.1, (PAD + 1, dimension)), 0).astype(np.float32)
+        vectors[PAD] = 0
+        filters = [r.normal(0, 0.5, (w, dimension, n_filters)).astype(np.float32) for w in WIDTHS]
+        total = n_filters * len(WIDTHS)
+        dense = [*filters, np.zeros(total), r.normal(0, 0.5, total), np.zeros(1)]
+        return cls(vectors, np.full(PAD + 1, 1e-2), dense, [np.full(p.shape, 1e-2) for p in dense])
+
+    def model(self) -> ToxicityModel:
+        *filters, offsets, weights, bias = self.dense
+        return ToxicityModel(self.vectors, dict(zip(WIDTHS, filters)), offsets, weights, float(bias[0]))
+
+    def _peaks(self, ids: np.ndarray, a: int, b: int, block: int = 1 << 15) -> tuple[np.ndarray, np.ndarray]:
+        """The highest value of each filter on the text from ``a`` to ``b``, and where it is; long texts in blocks."""
+        *filters, offsets, _, _ = self.dense
+        highest, place = np.full(len(offsets), -np.inf), np.zeros(len(offsets), int)
+        for at in range(a, b, block):
+            x = self.vectors[ids[at : min(b, at + block) + GAP]].sum(1)
+            n = len(x) - GAP
+            y = np.hstack([sum(x[k : n + k] @ f[k] for k in range(w)) for w, f in zip(WIDTHS, filters)])
+            best = y.argmax(0)
+            value = y[best, np.arange(len(best))] + offsets
+            place = np.where(value > highest, at + best, place)
+            highest = np.maximum(highest, value)
+        return highest, place
+
+    def learn(
+        self, texts: list[np.ndarray], toxic: np.ndarray, known: np.ndarray, toxic_share: float, r: np.random.Generator,
+        batch: int = 32, rate: float = 0.07, dropout: float = 0.5,
+    ) -> None:
+        """Go through the texts once, in steps on batches; words are dropped at random so that no single one decides.
+
+        ``toxic_share`` is the share of toxic texts in all that are learned from; both labels weigh the same.
+        """
+        *filters, _, weights, bias = self.dense
+        n_filters, dimension = filters[0].shape[2], self.vectors.shape[1]
+        share = np.where(toxic, 0.5 / max(toxic_share, 1e-9), 0.5 / max(1 - toxic_share, 1e-9))
+        order, done = r.permutation(len(texts)), 0
+        for group in in_groups((texts[i] for i in order), batch):
+            chosen = order[done : done + len(group)]
+            done += len(group)
+            ids, start, end = padded(group)
+            ids[~known[ids]] = PAD
             ids[r.random(len(ids)) < dropout] = PAD
-            x = vectors[ids].sum(1)
-            highest, place = np.zeros((len(chosen), total)), np.zeros((len(chosen), total), int)
-            for j, (w, f) in enumerate(filters.items()):
-                n = len(x) - GAP
-                y = sum(x[k : n + k] @ f[k] for k in range(w)) + offsets[j * n_filters : (j + 1) * n_filters]
-                for i, (a, b) in enumerate(zip(start, end)):
-                    best = y[a:b].argmax(0)
-                    place[i, j * n_filters : (j + 1) * n_filters] = a + best
-                    highest[i, j * n_filters : (j + 1) * n_filters] = y[a + best, np.arange(n_filters)]
+            highest, place = map(np.array, zip(*(self._peaks(ids, a, b) for a, b in zip(start, end))))
             value = np.maximum(highest, 0)
             p = 1 / (1 + np.exp(-np.clip(value @ weights + bias, -30, 30)))
             error = (p - toxic[chosen]) * share[chosen] / len(chosen)
             back = error[:, None] * weights * (highest > 0)
             grads, places, steps = [], [], []
-            for j, (w, f) in enumerate(filters.items()):
+            for j, (w, f) in enumerate(zip(WIDTHS, filters)):
                 g, where = back[:, j * n_filters : (j + 1) * n_filters], place[:, j * n_filters : (j + 1) * n_filters]
-                grads.append(np.stack([np.einsum("if,ifd->df", g, x[where + k]) for k in range(w)]))
+                grads.append(np.stack([np.einsum("if,ifd->df", g, self.vectors[ids[where + k]].sum(2)) for k in range(w)]))
                 for k in range(w):
                     places.append((where + k).ravel())
                     steps.append((g[:, :, None] * f[k].T).reshape(-1, dimension))
@@ -177,55 +206,158 @@ def fit_network(
             touched, inverse = np.unique(rows, return_inverse=True)
             sums = np.zeros((len(touched), dimension))
             np.add.at(sums, inverse, step)
-            seen_vectors[touched] += (sums**2).mean(1)
-            vectors[touched] -= rate * sums / np.sqrt(seen_vectors[touched])[:, None]
-            vectors[PAD] = 0
-            for q, g, s in zip(dense, grads, seen):
+            self.seen_vectors[touched] += (sums**2).mean(1)
+            self.vectors[touched] -= rate * sums / np.sqrt(self.seen_vectors[touched])[:, None]
+            self.vectors[PAD] = 0
+            for q, g, s in zip(self.dense, grads, self.seen):
                 s += g**2
                 q -= rate * g / np.sqrt(s)
-    return ToxicityModel(vectors, filters, offsets, weights, float(bias[0]))
+
+    def flat(self) -> np.ndarray:
+        """All numbers in one array: a row for each word id, then the rest."""
+        words = np.hstack([self.vectors, self.seen_vectors[:, None]])
+        return np.concatenate([words.ravel(), *(p.ravel() for p in (*self.dense, *self.seen))])
+
+    def moved(self, by: np.ndarray) -> Fitting:
+        """This network with ``by``, laid out as in ``flat``, added to it."""
+        at = self.vectors.size + len(self.seen_vectors)
+        words = by[:at].reshape(PAD + 1, -1)
+        rest = []
+        for p in (*self.dense, *self.seen):
+            rest.append((p + by[at : at + p.size].reshape(p.shape)).astype(p.dtype))
+            at += p.size
+        vectors = (self.vectors + words[:, :-1]).astype(np.float32)
+        return Fitting(vectors, self.seen_vectors + words[:, -1], rest[: len(self.dense)], rest[len(self.dense) :])
+
+
+def texts_with(texts, counts: np.ndarray | None = None) -> np.ndarray:
+    """In how many of the texts each word id occurs, added to ``counts`` if given."""
+    counts = np.zeros(PAD + 1) if counts is None else counts
+    for t in texts:
+        counts[np.unique(t)] += 1
+    return counts
+
+
+def fit_network(
+    texts: list[np.ndarray], toxic: np.ndarray, dimension: int = 8, n_filters: int = 6, passes: int = 12, least_texts: int = 5,
+    seed: int = 7, known: np.ndarray | None = None,
+) -> ToxicityModel:
+    """Fit on texts in memory. Ids found in fewer than ``least_texts`` texts keep a zero vector, as one of them says nothing."""
+    known = texts_with(texts) >= least_texts if known is None else known
+    return _first_steps(texts, toxic, known, dimension, n_filters, passes, seed).model()
+
+
+def _first_steps(texts, toxic, known, dimension=8, n_filters=6, passes=12, seed=7) -> Fitting:
+    r = np.random.default_rng(seed)
+    fitting = Fitting.begin(known, dimension, n_filters, r)
+    for _ in range(passes):
+        fitting.learn(texts, toxic, known, toxic.mean(), r)
+    return fitting
+
+
+def _words(column: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(w.as_buffer(), np.uint16).reshape(-1, IDS) for w in column]
+
+
+def _slices(values: np.ndarray, size: int = 1 << 13):
+    """Rows for ``vector_sums``, so that no task adds up whole networks."""
+    for at in range(0, len(values), size):
+        part = pa.array([values[at : at + size].astype(np.float32).tobytes()], pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array([at], pa.int64()), part], ["at", "values"])
+
+
+def _summed(rows: DataFrame) -> np.ndarray:
+    return np.concatenate([np.zeros(0), *(np.frombuffer(v.as_buffer()) for v in vector_sums(rows, "at")["values"])])
+
+
+def known_words(texts: DataFrame, least_texts: int = 5) -> np.ndarray:
+    """Which word ids occur in at least ``least_texts`` of all texts."""
+
+    def count(batches):
+        counts = None
+        for batch in batches:
+            counts = texts_with(_words(batch.column(0)), counts)
+        if counts is not None:
+            yield from _slices(counts)
+
+    return _summed(texts.select("words").mapInArrow(count, "at long, values binary")) >= least_texts
+
+
+def learn_from_all(fitting: Fitting, texts: DataFrame, known: np.ndarray, toxic_share: float, rounds: int = 2) -> Fitting:
+    """Take the network through all texts ``rounds`` times.
+
+    In each round every task starts from the same network and goes through its own texts. Then the
+    changes are averaged: those of a word over the tasks that met it, all others by number of texts.
+    """
+    for number in range(rounds):
+        start, n_words = fitting.flat(), PAD + 1
+
+        def go(batches):
+            own, n = fitting.moved(np.zeros(len(start))), 0
+            r = np.random.default_rng(number)
+            for batch in batches:
+                own.learn(_words(batch.column(0)), batch.column(1).to_numpy().astype(float), known, toxic_share, r)
+                n += batch.num_rows
+            if n:
+                change = own.flat() - start
+                met = own.seen_vectors > fitting.seen_vectors
+                change[n_words * (own.vectors.shape[1] + 1) :] *= n
+                yield from _slices(np.concatenate([change, met, [n]]))
+
+        sums = _summed(texts.select("words", "toxic").mapInArrow(go, "at long, values binary"))
+        change, met, n = sums[: len(start)], sums[len(start) : -1], sums[-1]
+        words = n_words * (fitting.vectors.shape[1] + 1)
+        change[:words] /= np.repeat(np.maximum(met, 1), words // n_words)
+        change[words:] /= n
+        fitting = fitting.moved(change)
+    return fitting
 
 
 def fit(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-    label_col: str = "toxic", per_label: int = 1500, longest: int = 4000,
+    label_col: str = "toxic", first_texts: int = 1500,
 ) -> ToxicityModel | None:
-    """Fit on at most ``per_label`` toxic texts and twice as many clean ones of up to ``longest`` words.
+    """Fit on all labelled texts; only word ids are stored, and only parameters and counts reach the driver.
 
-    The sample is chosen by a hash of the id and stored, so the texts are read once and only word ids
-    reach the driver. Every third clean text is left out of the fit and calibrates the limits. Labels
-    other than 0 and 1 and rows without an id are not used. Without texts of both labels there is
-    nothing to learn and the result is None.
+    About ``first_texts`` toxic texts and twice as many clean ones give the network to start from. If there
+    are more, it is then taken through all of them. Every third clean text, by its hash, is left out of
+    the fit, and all of these calibrate the limits. Labels other than 0 and 1 and rows without an id are
+    not used. Without texts of both labels there is nothing to learn and the result is None.
     """
-    keys = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("toxic")).where("id is not null")
-    first = lambda label, n: keys.where(F.col("toxic") == label).distinct().orderBy(F.xxhash64("id"), "id").limit(n)
-    chosen = F.broadcast(first(1, per_label).union(first(0, 2 * per_label)))  # at most 3 * per_label small rows
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"), F.col(lang_col).alias("lang"))
-    sample = stored(docs.sparkSession, texts.join(chosen, "id"), "toxicity-sample")
-    languages = language.fit(sample, per_language=100)
+    languages = language.fit(docs, text_col, lang_col)
 
     @F.arrow_udf("struct<words:binary,lang:string>")
     def read(texts: pa.Array) -> pa.Array:
         data, at = text_buffers(texts)
         out = []
         for a, b in zip(at, at[1:]):
-            words = word_ids(data[a:b])
             lang = languages.predict(language.features(data[a:b]))[0] if languages else None
-            out.append({"words": words.tobytes() if len(words) <= longest else None, "lang": lang})
+            out.append({"words": word_ids(data[a:b]).tobytes(), "lang": lang})
         return pa.array(out, pa.struct([("words", pa.binary()), ("lang", pa.string())]))
 
-    found = sample.select("id", "toxic", F.xxhash64("text").alias("h"), read.asNondeterministic()("text").alias("f"))
-    rows = found.select("id", "toxic", "h", "f.*").where("words is not null").toArrow()
-    rows = rows.sort_by([(c, "ascending") for c in ("toxic", "h", "id")])
-    toxic = rows["toxic"].to_numpy().astype(float)
-    if not 0 < toxic.sum() < len(toxic):
+    keys = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic"))
+    keys = keys.where("id is not null and toxic in (0, 1)").distinct()
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).join(keys, "id")
+    spare = (F.col("toxic") == 0) & (F.pmod(F.xxhash64("text"), F.lit(3)) == 2)
+    rows = rows.select("toxic", spare.alias("spare"), F.xxhash64("id").alias("h"), read.asNondeterministic()("text").alias("f"))
+    texts = stored(docs.sparkSession, rows.select("toxic", "spare", "h", "f.*"), "toxicity-texts")
+    counts = {(r.toxic, r.spare): r["count"] for r in texts.groupBy("toxic", "spare").count().collect()}
+    clean, toxic = counts.get((0, False), 0), counts.get((1, False), 0)
+    learned = texts.where("not spare")
+    if not clean:  # too few to leave any out
+        clean, learned = counts.get((0, True), 0), texts
+    if not clean or not toxic:
         return None
-    words = [np.frombuffer(w.as_py(), np.uint16).reshape(-1, IDS) for w in rows["words"]]
-    spare = (toxic == 0) & (np.arange(len(toxic)) % 3 == 2)
-    model = fit_network([w for w, s in zip(words, spare) if not s], toxic[~spare])
+    known = known_words(learned)
+    within = lambda n, of: F.pmod("h", F.lit(1 << 20)) < F.lit(n * (1 << 20) // of)
+    first = learned.where(F.when(F.col("toxic") == 1, within(first_texts, toxic)).otherwise(within(2 * first_texts, clean)))
+    first = first.select("toxic", "h", "words").toArrow().sort_by([(c, "ascending") for c in ("toxic", "h", "words")])
+    fitting = _first_steps(_words(first["words"]), first["toxic"].to_numpy().astype(float), known)
+    if first.num_rows < clean + toxic:
+        fitting = learn_from_all(fitting, learned, known, toxic / (clean + toxic))
+    model = fitting.model()
     model.languages = languages
-    langs = [x for x, s in zip(rows["lang"].to_pylist(), spare) if s]
-    model.calibrate(np.array([model.output(w) for w, s in zip(words, spare) if s]), langs)
+    model.calibrate(texts.where("spare"))
     return model
 
 

@@ -188,3 +188,25 @@ def test_odd_rows_and_nothing_to_learn(spark):
     assert scores[0] == scores[1] == scores[2]
     assert toxicity.fit(docs, labels.where("toxic = 1")) is None and toxicity.fit(docs.where("false"), labels) is None
     assert [x.s for x in df.select(toxicity.score(F.col("text"), None).alias("s")).collect()] == [0.0] * len(odd)
+
+
+def test_every_labelled_text_is_learned_from(spark):
+    """A word that only texts outside the starting ones hold is learned as well, however long these texts are."""
+    r = random.Random(4)
+    words = [f"w{i}" for i in range(60)]
+    rows = []
+    for i in range(3000):
+        text = [r.choice(words) for _ in range(20)]
+        if i % 2:
+            text[r.randrange(20)] = "nasty"
+        rows.append((i, " ".join(text), "en", i % 2))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int").repartition(3, "doc_id")
+    model = toxicity.fit(docs, docs, first_texts=150)
+    known = toxicity.known_words(spark.createDataFrame([(toxicity.word_ids(np.frombuffer(b"rare " * 5000, np.uint8)).tobytes(),)] * 5, "words binary"))
+    assert known.sum() == toxicity.IDS
+    found = docs.select("toxic", toxicity.score(F.col("text"), model).alias("s")).collect()
+    assert np.mean([(x.s >= 0.7) == x.toxic for x in found]) > 0.97
+    start = toxicity.Fitting.begin(known, 8, 6, np.random.default_rng(1))
+    texts = spark.createDataFrame([(toxicity.word_ids(np.frombuffer(b"rare " * 5000, np.uint8)).tobytes(), i % 2) for i in range(40)], "words binary, toxic int")
+    moved = toxicity.learn_from_all(start, texts, known, 0.5, rounds=1)
+    assert (moved.seen_vectors > start.seen_vectors)[known].all() and not moved.vectors[~known].any()
